@@ -101,3 +101,35 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(schema_of(name))
     return reader.parquet(table_path(source_dir, name))
+
+# Declared maximum lengths, in characters, of the text columns.
+LENGTH_LIMITS: dict[str, dict[str, int]] = {
+    "guests": {
+        "customer_name": 80,
+        "email": 80,
+        "phone": 50,
+        "street": 100,
+        "city": 50,
+        "customer_state": 50,
+        "zip_code": 10,
+    },
+    "rooms": {"room_type": 70, "room_status": 20},
+    "payments": {"payment_method": 40},
+    "hotel_services": {"service_name": 70},
+    "staff_roster": {"emp_name": 70, "position": 40},
+    "bank_accounts": {"holder_name": 80, "account_type": 30},
+    "ledger_entries": {"transaction_type": 30},
+}
+
+# Declared references: (child table, child column, parent table, parent column).
+FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
+    ("bookings", "customer_id", "guests", "customer_id"),
+    ("bookings", "room_id", "rooms", "room_id"),
+    ("payments", "booking_id", "bookings", "booking_id"),
+    ("booking_services", "booking_id", "bookings", "booking_id"),
+    ("booking_services", "service_id", "hotel_services", "service_id"),
+    ("staff_roster", "manager_id", "staff_roster", "employee_id"),
+    ("ledger_entries", "account_id", "bank_accounts", "account_id"),
+    ("transfer_requests", "from_account_id", "bank_accounts", "account_id"),
+    ("transfer_requests", "to_account_id", "bank_accounts", "account_id"),
+)
