@@ -6,20 +6,23 @@ version folder and only then appends one commit record naming those folders.
 Readers follow the newest commit record, so they see either the whole change
 or none of it, and the previous version stays readable until the record lands.
 
-A stopped job leaves version folders without a commit record. A rerun picks the
-same version number, overwrites those folders and commits, so it ends with the
-same tables. The store assumes one writer at a time.
+Nothing is ever overwritten or deleted. Every write goes to a folder of its
+own, named by version and a random token, and the commit record is written
+only if its version is still free. A stopped job leaves folders that no record
+names; a rerun writes fresh folders under the same version and commits, so it
+ends with the same tables. The store assumes one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.sources.tables import read_table
+from rowsmith.sources.tables import read_table, table_path
 
 COMMIT_SCHEMA = "table_name string, path string"
 
@@ -54,31 +57,47 @@ class TableStore:
         top = commits.agg(F.max("version")).first()[0]
         return int(top or 0)
 
-    def paths(self) -> dict[str, str]:
-        """Current folder of every committed table (a small, bounded listing)."""
+    def paths(self) -> dict[str, list[str]]:
+        """Current folders of every committed table (a small, bounded listing).
+
+        A table is the union of the folders its latest commit record lists;
+        appends add a folder instead of rewriting the table.
+        """
         commits = self.commits()
         if commits is None:
             return {}
-        latest = commits.groupBy("table_name").agg(
-            F.max_by("path", "version").alias("path")
-        )
-        return {r.table_name: r.path for r in latest.collect()}
+        latest = commits.groupBy("table_name").agg(F.max("version").alias("version"))
+        rows = commits.join(latest, ["table_name", "version"]).select("table_name", "path").collect()
+        out: dict[str, list[str]] = {}
+        for r in rows:
+            out.setdefault(r.table_name, []).append(r.path)
+        return {k: sorted(v) for k, v in out.items()}
 
     def has(self, name: str) -> bool:
         return name in self.paths()
 
     def read(self, name: str) -> DataFrame:
         """The committed version of ``name``, else the raw table."""
-        path = self.paths().get(name)
-        if path is not None:
-            return self.spark.read.parquet(path)
+        paths = self.paths().get(name)
+        if paths:
+            return self.spark.read.parquet(*paths)
         if self.source_dir is None:
             raise KeyError(f"table {name!r} has no committed version in {self.root}")
         return read_table(self.spark, self.source_dir, name)
 
-    def begin(self) -> "Commit":
-        """Start a change that publishes its tables together."""
-        return Commit(self, self.last_version() + 1)
+    def committed_versions(self) -> set[int]:
+        commits = self.commits()
+        if commits is None:
+            return set()
+        return {r.version for r in commits.select("version").distinct().collect()}
+
+    def begin(self, version: int | None = None) -> "Commit":
+        """Start a change that publishes its tables together.
+
+        ``version`` pins the version number (a stream passes its batch id, so a
+        replayed batch maps to the same version); by default the next one.
+        """
+        return Commit(self, self.last_version() + 1 if version is None else version)
 
 
 class Commit:
@@ -87,10 +106,12 @@ class Commit:
     def __init__(self, store: TableStore, version: int):
         self.store = store
         self.version = version
-        self.written: dict[str, str] = {}
+        self.written: dict[str, list[str]] = {}
+        self._current: dict[str, list[str]] | None = None
+        self._token = uuid.uuid4().hex[:12]
 
     def path_for(self, name: str) -> str:
-        return f"{self.store.root}/{name}/version={self.version}"
+        return f"{self.store.root}/{name}/v{self.version:08d}-{self._token}"
 
     def write(
         self,
@@ -99,23 +120,44 @@ class Commit:
         shape: Callable[[DataFrameWriter], DataFrameWriter] | None = None,
     ) -> str:
         """Write ``df`` as the new version of ``name``; ``shape`` may add layout."""
+        path = self._write(name, df, shape)
+        self.written[name] = [path]
+        return path
+
+    def append(self, name: str, df: DataFrame, onto_source: bool = False) -> str:
+        """Add ``df``'s rows to ``name`` by writing one more folder for it.
+
+        With ``onto_source``, a table never committed before starts from its
+        raw file, so the first append keeps the raw rows.
+        """
+        if self._current is None:
+            self._current = self.store.paths()
+        base = list(self._current.get(name, []))
+        if name in self.written:
+            base = self.written[name]
+        elif not base and onto_source and self.store.source_dir is not None:
+            base = [table_path(self.store.source_dir, name)]
+        path = self._write(name, df, None)
+        self.written[name] = base + [path]
+        return path
+
+    def _write(self, name, df, shape) -> str:
         path = self.path_for(name)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if shape is not None:
             writer = shape(writer)
         writer.parquet(path)
-        self.written[name] = path
         return path
 
-    def adopt(self, name: str, path: str) -> None:
-        """Publish a folder written elsewhere (for example a snapshot copy) as ``name``."""
-        self.written[name] = path
+    def adopt(self, name: str, paths: list[str]) -> None:
+        """Publish folders written elsewhere (for example a snapshot copy) as ``name``."""
+        self.written[name] = list(paths)
 
     def publish(self) -> int:
         """Append the commit record, making every written table current at once."""
-        rows = [(name, path) for name, path in sorted(self.written.items())]
+        rows = [(name, path) for name, paths in sorted(self.written.items()) for path in paths]
         record = self.store.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-        record.write.mode("overwrite").json(f"{self.store.commits_path}/version={self.version}")
+        record.write.mode("errorifexists").json(f"{self.store.commits_path}/version={self.version}")
         return self.version
 
 
@@ -128,4 +170,4 @@ def publish_tables(
     for name, df in tables:
         commit.write(name, df)
     commit.publish()
-    return {name: store.spark.read.parquet(path) for name, path in commit.written.items()}
+    return {name: store.spark.read.parquet(*paths) for name, paths in commit.written.items()}
