@@ -80,7 +80,7 @@ class TableStore:
         """The committed version of ``name``, else the raw table."""
         paths = self.paths().get(name)
         if paths:
-            return self.spark.read.parquet(*paths)
+            return self.read_paths(name, paths)
         if self.source_dir is None:
             raise KeyError(f"table {name!r} has no committed version in {self.root}")
         return read_table(self.spark, self.source_dir, name)
@@ -91,6 +91,24 @@ class TableStore:
             return set()
         return {r.version for r in commits.select("version").distinct().collect()}
 
+    def read_paths(self, name: str, paths: list[str]) -> DataFrame:
+        """Read a table made of store folders (``name/v=..``) and any outside folders.
+
+        Store folders share one base path, so Spark reads them as one table
+        (their ``v`` folder key is dropped); outside folders are read alone.
+        """
+        base = f"{self.root}/{name}"
+        own = [p for p in paths if p.startswith(base + "/v=")]
+        other = [p for p in paths if p not in own]
+        frames = []
+        if own:
+            frames.append(self.spark.read.option("basePath", base).parquet(*own).drop("v"))
+        frames.extend(self.spark.read.parquet(p) for p in other)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     def begin(self, version: int | None = None) -> "Commit":
         """Start a change that publishes its tables together.
 
@@ -111,7 +129,7 @@ class Commit:
         self._token = uuid.uuid4().hex[:12]
 
     def path_for(self, name: str) -> str:
-        return f"{self.store.root}/{name}/v{self.version:08d}-{self._token}"
+        return f"{self.store.root}/{name}/v={self.version:08d}-{self._token}"
 
     def write(
         self,
@@ -170,4 +188,4 @@ def publish_tables(
     for name, df in tables:
         commit.write(name, df)
     commit.publish()
-    return {name: store.spark.read.parquet(*paths) for name, paths in commit.written.items()}
+    return {name: store.read_paths(name, paths) for name, paths in commit.written.items()}
