@@ -20,17 +20,16 @@ from rowsmith.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
-CENTS = F.lit(100)
 
 
 def to_cents(c) -> "F.Column":
     """Exact integer cents of a two-place decimal."""
-    return (c * CENTS).cast("bigint")
+    return (c * F.lit(100)).cast("bigint")
 
 
 def from_cents(c) -> "F.Column":
     """Cents back to ``decimal(18,2)``, exactly."""
-    return (c.cast("decimal(20,0)") / CENTS).cast("decimal(18,2)")
+    return (c.cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)")
 
 
 # ------------------------------------------------------------------ withdrawals
