@@ -9,6 +9,7 @@ inside the sequential step, and as exact decimals everywhere else.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -135,7 +136,6 @@ class TransfersDidNotSettle(RuntimeError):
 def transfer_sequence(
     requests: DataFrame,
     accounts: DataFrame,
-    checkpoint: bool = True,
     max_rounds: int = 200,
 ) -> DataFrame:
     """Outcomes of transfer requests as if executed one at a time in order.
@@ -154,9 +154,19 @@ def transfer_sequence(
     a decision depends only on earlier requests, the rounds settle on exactly
     the sequential outcome, after at most as many rounds as the longest chain
     of decisions that change one another; a round that changes nothing proves
-    the result. Decisions are checkpointed between rounds to cut lineage.
+    the result. Each round's decisions are written to the shared checkpoint
+    folder and read back, which cuts lineage and survives executor loss.
     """
-    checkpoint_root(requests.sparkSession)
+    spark = requests.sparkSession
+    rounds_dir = f"{checkpoint_root(spark)}/rowsmith-transfer-rounds/{uuid.uuid4().hex[:12]}"
+
+    def materialize(df: DataFrame, name: str) -> DataFrame:
+        # A written table in the shared checkpoint folder cuts lineage with a
+        # single computation of ``df``.
+        path = f"{rounds_dir}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
     known = accounts.select("account_id", to_cents(F.col("balance")).alias("start_cents"), F.lit(True).alias("_k"))
     req = (
         requests.select("request_id", "from_account_id", "to_account_id", "requested_at",
@@ -184,7 +194,7 @@ def transfer_sequence(
         ).alias("leg"),
     ).select("request_id", "requested_at", "amount_cents", "valid", "leg.*")
     legs = legs.where(F.col("account_id").isNotNull()).join(known.select("account_id", "start_cents"), "account_id", "left")
-    legs = legs.checkpoint() if checkpoint else legs.cache()
+    legs = materialize(legs, "legs")
 
     # Within one request the sender's leg sorts first, so a self-transfer's
     # credit is never counted before its own debit.
@@ -198,7 +208,7 @@ def transfer_sequence(
         legs.where("is_sender")
         .select("request_id", (F.col("valid") & F.coalesce(F.col("start_cents") > F.col("amount_cents"), F.lit(False))).alias("accepted"))
     )
-    decisions = decisions.checkpoint() if checkpoint else decisions.cache()
+    decisions = materialize(decisions, "round-0")
     for round_no in range(max_rounds):
         delta = F.when(F.col("accepted"), F.col("sign") * F.col("amount_cents")).otherwise(F.lit(0))
         balances = (
@@ -212,7 +222,7 @@ def transfer_sequence(
             (F.col("valid") & F.coalesce(F.col("_before") > F.col("amount_cents"), F.lit(False))).alias("accepted"),
             "_before", "amount_cents", "_delta",
         )
-        senders = senders.checkpoint() if checkpoint else senders.cache()
+        senders = materialize(senders, f"round-{round_no + 1}")
         changed = senders.where(F.col("_was") != F.col("accepted")).limit(1).count()
         decisions = senders.select("request_id", "accepted")
         if changed == 0:

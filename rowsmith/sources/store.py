@@ -38,39 +38,45 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.source_dir = source_dir
+        self._records: list[tuple[int, str, str]] | None = None
 
     @property
     def commits_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def commits(self) -> DataFrame | None:
-        """All commit records: version, table_name, path; None before the first."""
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA + ", version int").json(self.commits_path)
-        except AnalysisException:
-            return None
+    def records(self) -> list[tuple[int, str, str]]:
+        """All commit records as (version, table_name, path).
+
+        The records are metadata, a few rows per commit; they are read once and
+        kept until this store publishes again.
+        """
+        if self._records is None:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA + ", version int").json(self.commits_path).collect()
+            except AnalysisException:
+                rows = []
+            self._records = [(r.version, r.table_name, r.path) for r in rows]
+        return self._records
 
     def last_version(self) -> int:
-        commits = self.commits()
-        if commits is None:
-            return 0
-        top = commits.agg(F.max("version")).first()[0]
-        return int(top or 0)
+        return max((v for v, _, _ in self.records()), default=0)
+
+    def committed_versions(self) -> set[int]:
+        return {v for v, _, _ in self.records()}
 
     def paths(self) -> dict[str, list[str]]:
-        """Current folders of every committed table (a small, bounded listing).
+        """Current folders of every committed table.
 
         A table is the union of the folders its latest commit record lists;
         appends add a folder instead of rewriting the table.
         """
-        commits = self.commits()
-        if commits is None:
-            return {}
-        latest = commits.groupBy("table_name").agg(F.max("version").alias("version"))
-        rows = commits.join(latest, ["table_name", "version"]).select("table_name", "path").collect()
+        latest: dict[str, int] = {}
+        for v, name, _ in self.records():
+            latest[name] = max(v, latest.get(name, 0))
         out: dict[str, list[str]] = {}
-        for r in rows:
-            out.setdefault(r.table_name, []).append(r.path)
+        for v, name, path in self.records():
+            if v == latest[name]:
+                out.setdefault(name, []).append(path)
         return {k: sorted(v) for k, v in out.items()}
 
     def has(self, name: str) -> bool:
@@ -85,12 +91,6 @@ class TableStore:
             raise KeyError(f"table {name!r} has no committed version in {self.root}")
         return read_table(self.spark, self.source_dir, name)
 
-    def committed_versions(self) -> set[int]:
-        commits = self.commits()
-        if commits is None:
-            return set()
-        return {r.version for r in commits.select("version").distinct().collect()}
-
     def read_paths(self, name: str, paths: list[str]) -> DataFrame:
         """Read a table made of store folders (``name/v=..``) and any outside folders.
 
@@ -176,6 +176,7 @@ class Commit:
         rows = [(name, path) for name, paths in sorted(self.written.items()) for path in paths]
         record = self.store.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
         record.write.mode("errorifexists").json(f"{self.store.commits_path}/version={self.version}")
+        self.store._records = None
         return self.version
 
 
