@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.plans.publishing import job_store
-from rowsmith.sources.layout import postings, read_text_partition, sorted_by, write_partitioned_by_text
+from rowsmith.sources.layout import (
+    ROWS_PER_FILE,
+    postings,
+    read_text_partition,
+    sorted_by,
+    write_partitioned_by_text,
+)
 from rowsmith.sources.tables import read_table
 
 WEEK = (dt.date(2025, 3, 1), dt.date(2025, 3, 7))
@@ -23,7 +29,11 @@ def write_ledger_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
     ledger = read_table(spark, source_dir, "ledger_entries")
     store = job_store(spark, "write_ledger_sorted", source_dir)
     commit = store.begin()
-    path = commit.write("ledger_entries", sorted_by(ledger, ["transaction_date", "amount"]))
+    path = commit.write(
+        "ledger_entries",
+        sorted_by(ledger, ["transaction_date", "amount"]),
+        shape=lambda w: w.option("maxRecordsPerFile", ROWS_PER_FILE),
+    )
     commit.publish()
     start, end = WEEK
     return spark.read.parquet(path).where(F.col("transaction_date").between(F.lit(start), F.lit(end)))

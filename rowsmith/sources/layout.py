@@ -29,9 +29,14 @@ def sorted_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
-def write_sorted(df: DataFrame, path: str, columns: Sequence[str]) -> str:
-    """Write ``df`` in ``columns`` order so range reads skip most row groups."""
-    sorted_by(df, columns).write.mode("errorifexists").parquet(path)
+# Rows per file of a sorted write. Each file then spans a narrow key range even
+# when adaptive execution merges small range partitions.
+ROWS_PER_FILE = 5_000_000
+
+
+def write_sorted(df: DataFrame, path: str, columns: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> str:
+    """Write ``df`` in ``columns`` order so range reads skip most files and row groups."""
+    sorted_by(df, columns).write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(path)
     return path
 
 
