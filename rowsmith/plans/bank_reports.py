@@ -93,3 +93,35 @@ def ledger_statement(spark: SparkSession, source_dir: str) -> DataFrame:
         ["Deposit", "Withdrawal", "Fee"],
         Decimal("100.00"),
     )
+
+
+# ------------------------------------------------------------------ SQL function form
+
+INTEREST_FUNCTION = """
+    CREATE OR REPLACE TEMPORARY FUNCTION {name}(acc BIGINT)
+    RETURNS DECIMAL(10,2)
+    RETURN (SELECT CAST(round(max(balance) * 0.05, 2) AS DECIMAL(10,2)) FROM {accounts} WHERE account_id = acc)
+"""
+
+
+def interest_via_sql_function(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Interest per ledger account through a SQL scalar function.
+
+    The function body is a correlated scalar subquery; Catalyst decorrelates it
+    into an aggregate joined on the account id, so calling it per row costs one
+    join, not one lookup per row.
+    """
+    read_table(spark, source_dir, "bank_accounts").createOrReplaceTempView("_rowsmith_accounts")
+    read_table(spark, source_dir, "ledger_entries").createOrReplaceTempView("_rowsmith_ledger")
+    spark.sql(INTEREST_FUNCTION.format(name="rowsmith_interest", accounts="_rowsmith_accounts"))
+    return spark.sql(
+        "SELECT account_id, rowsmith_interest(account_id) AS interest "
+        "FROM (SELECT DISTINCT account_id FROM _rowsmith_ledger)"
+    )
+
+
+INTEREST_VIA_SQL_FUNCTION_SQL = """
+    SELECT l.account_id, CAST(round(a.balance * 0.05, 2) AS DECIMAL(10,2)) AS interest
+    FROM (SELECT DISTINCT account_id FROM ledger_entries) l
+    LEFT JOIN bank_accounts a ON a.account_id = l.account_id
+"""

@@ -111,3 +111,23 @@ BUILD_TEXT_POSTINGS_SQL = f"""
     UNION ALL
     SELECT DISTINCT 'rooms', 'room_status', unnest({_WORDS.format(c='room_status')}), room_id FROM rooms
 """
+
+
+def payment_method_search_indexed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cash payments found through the word index rather than by scanning text.
+
+    The postings table is written laid out by term, so the term filter reads
+    few row groups; the matching payment ids are semi-joined back to payments.
+    """
+    from rowsmith.sources.layout import search_postings
+
+    index = build_text_postings(spark, source_dir)
+    keys = search_postings(index, "payments", "payment_method", "cash").distinct()
+    payments = read_table(spark, source_dir, "payments").select("payment_id", "booking_id", "payment_method")
+    return payments.join(keys, F.col("payment_id") == F.col("row_key"), "left_semi").distinct()
+
+
+PAYMENT_METHOD_SEARCH_INDEXED_SQL = """
+    SELECT DISTINCT payment_id, booking_id, payment_method FROM payments
+    WHERE list_contains(list_transform(regexp_extract_all(payment_method, '[\\p{L}\\p{N}]+'), lambda w: lower(w)), 'cash')
+"""

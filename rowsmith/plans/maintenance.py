@@ -119,11 +119,8 @@ def clear_transfer_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     requests = read_table(spark, source_dir, "transfer_requests")
     change = delete_all(requests)
     left = publish_change(job_store(spark, "clear_transfer_requests", source_dir), "transfer_requests", change)
-    deleted = change.deleted.agg(F.count(F.lit(1)).alias("rows_deleted"))
-    remaining = left.agg(F.count(F.lit(1)).alias("rows_left"))
-    return deleted.join(F.broadcast(remaining)).select(
-        F.lit("transfer_requests").alias("table_name"), "rows_deleted", "rows_left"
-    )
+    report = [("transfer_requests", change.deleted.count(), left.count())]
+    return spark.createDataFrame(report, "table_name string, rows_deleted bigint, rows_left bigint")
 
 
 # ------------------------------------------------------------------ inserts
