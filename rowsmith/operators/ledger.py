@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from rowsmith.session import checkpoint_root
 
@@ -75,6 +76,30 @@ def _fold_withdrawals(floor_cents: int):
     return fold
 
 
+def _slice_totals():
+    # Built per call so the step ships to executors by value, not by module name.
+    def local_paid(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Running total of valid withdrawal amounts per account inside one
+        # range partition, carried across Arrow batches; exact integer cents.
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        carry_account, carry = None, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            amounts = pdf["amount_cents"].fillna(0).astype("int64")
+            valid = amounts.where(amounts > 0, 0)
+            accounts = pdf["account_id"]
+            paid = valid.groupby(accounts, sort=False).cumsum()
+            if carry_account is not None:
+                paid = paid + np.where(accounts.to_numpy() == carry_account, carry, 0)
+            carry_account, carry = accounts.iloc[-1], int(paid.iloc[-1])
+            yield pdf.assign(part=part, local_paid=paid.astype("int64"))
+
+    return local_paid
+
+
 def guarded_withdrawals(
     withdrawals: DataFrame,
     accounts: DataFrame,
@@ -90,29 +115,90 @@ def guarded_withdrawals(
     NULL balances are refused. Returns transaction_id, account_id, accepted and
     balance_after (NULL for unknown accounts).
 
-    Accounts are hash-partitioned and sorted within partitions, and a pandas
-    step walks each partition once carrying one balance: different accounts run
-    in parallel, and an account's rows stream through without being gathered.
-    The steps of one account are inherently sequential.
+    Until an account's first refusal every valid withdrawal is accepted, and
+    the running total of amounts only grows, so that prefix is decided by a
+    prefix sum: rows are range-partitioned on (account, order), which spreads
+    a very active account over many tasks; each task sums its slice, and a
+    small table of slice totals (one row per account and partition) gives each
+    slice its offset. Only the rows from an account's first refusal on need a
+    sequential walk: they are hash-partitioned by account, sorted, and walked
+    by a pandas step carrying one balance, so no account is held in memory.
     """
+    spark = withdrawals.sparkSession
     floor_cents = int(round(float(floor) * 100))
     start = accounts.select(
         "account_id", to_cents(F.col("balance")).alias("balance_cents"), F.lit(True).alias("known")
     )
+    extra_order = [c for c in order_by if c not in ("transaction_id", "account_id")]
     rows = (
-        withdrawals.select("transaction_id", "account_id", to_cents(F.col("amount")).alias("amount_cents"), *order_by)
+        withdrawals.select("transaction_id", "account_id", to_cents(F.col("amount")).alias("amount_cents"), *extra_order)
         .join(start, "account_id", "left")
         .withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
     )
-    ordered = rows.repartition("account_id").sortWithinPartitions("account_id", *order_by)
-    folded = ordered.select(
-        "transaction_id", "account_id", "amount_cents", "balance_cents", "known"
-    ).mapInPandas(_fold_withdrawals(floor_cents), WITHDRAWAL_OUT)
-    return folded.select(
+    ranged = rows.repartitionByRange("account_id", *order_by).sortWithinPartitions("account_id", *order_by)
+    local_schema = StructType(
+        ranged.schema.fields + [StructField("part", IntegerType()), StructField("local_paid", LongType())]
+    )
+    local = _materialize(ranged.mapInPandas(_slice_totals(), local_schema), "withdrawal-slices")
+
+    slices = local.groupBy("part", "account_id").agg(F.max("local_paid").alias("slice_paid"))
+    earlier = Window.partitionBy("account_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(
+        "part", "account_id", F.coalesce(F.sum("slice_paid").over(earlier), F.lit(0)).alias("offset")
+    )
+    paid = local.join(offsets, ["part", "account_id"]).withColumn("paid", F.col("local_paid") + F.col("offset"))
+    in_prefix = F.coalesce(
+        F.col("known") & (F.col("paid") <= F.col("balance_cents") - F.lit(floor_cents)), F.lit(False)
+    )
+    paid = paid.withColumn("_prefix", in_prefix)
+
+    prefix = paid.where("_prefix").select(
+        "transaction_id",
+        "account_id",
+        F.coalesce(F.col("amount_cents") > 0, F.lit(False)).alias("accepted"),
+        (F.col("balance_cents") - F.col("paid")).alias("balance_after_cents"),
+    )
+    prefix_paid = paid.where("_prefix").groupBy("account_id").agg(F.max("paid").alias("_prefix_paid"))
+    tail = (
+        paid.where(~F.col("_prefix"))
+        .join(prefix_paid, "account_id", "left")
+        .withColumn("balance_cents", F.col("balance_cents") - F.coalesce(F.col("_prefix_paid"), F.lit(0)))
+    )
+    walked = (
+        co_locate(tail, "account_id")
+        .sortWithinPartitions("account_id", *order_by)
+        .select("transaction_id", "account_id", "amount_cents", "balance_cents", "known")
+        .mapInPandas(_fold_withdrawals(floor_cents), WITHDRAWAL_OUT)
+    )
+    return prefix.unionByName(walked).select(
         "transaction_id", "account_id", "accepted", from_cents(F.col("balance_after_cents")).alias("balance_after")
     )
 
 
+def co_locate(df: DataFrame, key: str) -> DataFrame:
+    """Put all rows of each ``key`` in one partition for a pandas step.
+
+    A pandas step states no required distribution, so a plain
+    ``repartition(key)`` over input already hashed on ``key`` can be dropped as
+    redundant, after which adaptive execution may read that input's shuffle
+    locally and scatter a key over tasks. Partitioning on a hash of the key is
+    never satisfied by the input, so the exchange always stays.
+    """
+    return df.repartition(F.xxhash64(F.col(key)))
+
+
+def _materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+
+    Used where one computed result is read twice and must be identical both
+    times (range partitions are sampled), and to cut lineage.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/rowsmith-work/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def closing_balances(accounts: DataFrame, outcomes: DataFrame, order_by: tuple[str, ...], events: DataFrame) -> DataFrame:
     """Account balances after the last handled withdrawal of each account."""
     last = (

@@ -139,3 +139,30 @@ def test_ingest_adds_files_once(spark, sf_small, scratch):
     accepted = store.read("ledger_entries").count()
     distinct_input = spark.read.parquet(f"{sf_small}/ledger_entries.parquet").distinct().count()
     assert accepted + refused == distinct_input
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    start=st.integers(min_value=4000, max_value=9000),
+    amounts=st.lists(st.one_of(st.none(), st.integers(min_value=-50, max_value=900)), min_size=40, max_size=120),
+)
+def test_withdrawals_split_over_many_partitions_equal_python_model(spark, start, amounts):
+    # One busy account spread over many range partitions, next to a quiet one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        accounts = spark.createDataFrame([(1, Decimal(start)), (2, Decimal(6000))], ACCOUNTS)
+        rows = [(k, 1, None if a is None else Decimal(a), at(k)) for k, a in enumerate(amounts)]
+        rows.append((10_000, 2, Decimal("500.00"), at(0)))
+        got = outcomes(guarded_withdrawals(spark.createDataFrame(rows, WITHDRAWALS), accounts), "transaction_id")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    balance, expected = Decimal(start), {}
+    for k, _, a, _ in rows[:-1]:
+        ok = a is not None and a > 0 and balance - a >= Decimal("5000.00")
+        if ok:
+            balance -= a
+        expected[k] = (ok, balance)
+    expected[10_000] = (True, Decimal("5500.00"))
+    assert got == expected
