@@ -234,21 +234,23 @@ def transfer_sequence(
     (the sender's balance right after the request; NULL for unknown senders).
 
     Outcomes couple accounts, so they are found by fixed-point rounds instead
-    of a replay in one task. Each round takes the previous round's decisions,
-    computes every account's balance before each request with a running sum
-    over that account's accepted legs, and decides every request again. Because
-    a decision depends only on earlier requests, the rounds settle on exactly
-    the sequential outcome, after at most as many rounds as the longest chain
-    of decisions that change one another; a round that changes nothing proves
-    the result. Each round's decisions are written to the shared checkpoint
-    folder and read back, which cuts lineage and survives executor loss.
+    of a replay in one task. A round takes the current decisions, computes each
+    account's balance before each of its requests with a running sum over the
+    account's accepted legs, and decides the requests again. A decision depends
+    only on earlier requests, so the rounds settle on exactly the sequential
+    outcome, after at most as many rounds as the longest chain of decisions
+    that change one another; a round that changes nothing proves the result.
+
+    The first round covers every account. Later rounds recompute only accounts
+    with a leg whose decision flipped in the round before, since no other
+    account's inputs changed, so rounds shrink as the decisions settle. Each
+    round's state is written to the shared checkpoint folder and read back,
+    which cuts lineage and survives executor loss.
     """
     spark = requests.sparkSession
     rounds_dir = f"{checkpoint_root(spark)}/rowsmith-transfer-rounds/{uuid.uuid4().hex[:12]}"
 
     def materialize(df: DataFrame, name: str) -> DataFrame:
-        # A written table in the shared checkpoint folder cuts lineage with a
-        # single computation of ``df``.
         path = f"{rounds_dir}/{name}"
         df.write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
@@ -268,6 +270,7 @@ def transfer_sequence(
                 F.lit(False),
             ),
         )
+        .withColumn("self", F.coalesce(F.col("from_account_id") == F.col("to_account_id"), F.lit(False)))
     )
     # Two legs per request: the sender's and the receiver's.
     legs = req.select(
@@ -286,44 +289,48 @@ def transfer_sequence(
     # credit is never counted before its own debit.
     before = Window.partitionBy("account_id").orderBy(
         "requested_at", "request_id", F.col("is_sender").desc()
-    ).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    # First guess: each valid request judged against the opening balance alone.
-    decisions = (
-        legs.where("is_sender")
-        .select("request_id", (F.col("valid") & F.coalesce(F.col("start_cents") > F.col("amount_cents"), F.lit(False))).alias("accepted"))
-    )
-    decisions = materialize(decisions, "round-0")
-    for round_no in range(max_rounds):
+    ).rowsBetween(Window.unboundedPreceding, -1)
+
+    def decide(some_legs: DataFrame, decisions: DataFrame) -> DataFrame:
+        """New decision and balance-before of every sender leg in ``some_legs``."""
         delta = F.when(F.col("accepted"), F.col("sign") * F.col("amount_cents")).otherwise(F.lit(0))
         balances = (
-            legs.join(decisions, "request_id")
+            some_legs.join(decisions, "request_id")
             .withColumn("_delta", delta)
             .withColumn("_before", F.col("start_cents") + F.coalesce(F.sum("_delta").over(before), F.lit(0)))
         )
-        senders = balances.where("is_sender").select(
+        return balances.where("is_sender").select(
             "request_id",
-            F.col("accepted").alias("_was"),
             (F.col("valid") & F.coalesce(F.col("_before") > F.col("amount_cents"), F.lit(False))).alias("accepted"),
-            "_before", "amount_cents", "_delta",
+            "_before",
+            F.col("accepted").alias("_was"),
         )
-        senders = materialize(senders, f"round-{round_no + 1}")
-        changed = senders.where(F.col("_was") != F.col("accepted")).limit(1).count()
-        decisions = senders.select("request_id", "accepted")
-        if changed == 0:
-            log.info("transfer outcomes settled after %d rounds", round_no + 1)
+
+    # First guess: each valid request judged against the opening balance alone.
+    guess = legs.where("is_sender").select(
+        "request_id", (F.col("valid") & F.coalesce(F.col("start_cents") > F.col("amount_cents"), F.lit(False))).alias("accepted")
+    )
+    state = decide(legs, guess).withColumn("flipped", F.col("accepted") != F.col("_was")).drop("_was")
+    state = materialize(state, "round-1")
+    for round_no in range(2, max_rounds + 2):
+        flipped = state.where("flipped").select("request_id")
+        if flipped.isEmpty():
+            log.info("transfer outcomes settled after %d rounds", round_no - 1)
             break
+        affected = legs.join(flipped, "request_id", "left_semi").select("account_id").distinct()
+        redo = decide(legs.join(affected, "account_id", "left_semi"), state.select("request_id", "accepted"))
+        redo = redo.withColumn("flipped", F.col("accepted") != F.col("_was")).drop("_was")
+        kept = state.join(redo.select("request_id"), "request_id", "left_anti").withColumn("flipped", F.lit(False))
+        state = materialize(kept.unionByName(redo), f"round-{round_no}")
     else:
         raise TransfersDidNotSettle(f"transfer outcomes did not settle within {max_rounds} rounds")
 
     # A self-transfer's legs cancel, so only the sender's debit needs care here.
-    self_transfer = req.select("request_id", (F.col("from_account_id") == F.col("to_account_id")).alias("_self"))
-    after = F.col("_before") - F.when(F.col("accepted") & ~F.coalesce(F.col("_self"), F.lit(False)), F.col("amount_cents")).otherwise(F.lit(0))
-    settled = senders.join(self_transfer, "request_id").select(
-        "request_id", "accepted", from_cents(after).alias("sender_balance")
+    debit = F.when(F.col("accepted") & ~F.col("self"), F.col("amount_cents")).otherwise(F.lit(0))
+    settled = state.join(req.select("request_id", "self", "amount_cents"), "request_id").select(
+        "request_id", "accepted", from_cents(F.col("_before") - debit).alias("sender_balance")
     )
-    unknown_senders = requests.select("request_id", "from_account_id").where(F.col("from_account_id").isNull()).select(
+    unknown_senders = requests.where(F.col("from_account_id").isNull()).select(
         "request_id", F.lit(False).alias("accepted"), F.lit(None).cast("decimal(18,2)").alias("sender_balance")
     )
     return settled.unionByName(unknown_senders)
