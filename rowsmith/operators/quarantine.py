@@ -49,6 +49,26 @@ def split_rows(
     raw: DataFrame, rules: LoadRules, clean_parents: dict[str, DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
     """(clean rows, refusals) of one table; refusals are table_name, row_key, rule."""
+    judged = judge_rows(raw, rules, clean_parents)
+    return clean_of(judged, raw.columns), refusals_of(judged, rules)
+
+
+def clean_of(judged: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of a judged table that break no rule."""
+    return judged.where(F.size("_rules") == 0).select(*columns)
+
+
+def refusals_of(judged: DataFrame, rules: LoadRules) -> DataFrame:
+    """One row per refused row and broken rule: table_name, row_key, rule."""
+    return judged.select(
+        F.lit(rules.table).alias("table_name"),
+        F.col(rules.row_key).cast("string").alias("row_key"),
+        F.explode("_rules").alias("rule"),
+    )
+
+
+def judge_rows(raw: DataFrame, rules: LoadRules, clean_parents: dict[str, DataFrame]) -> DataFrame:
+    """The distinct rows of ``raw`` with ``_rules``, the names of the rules each breaks."""
     rows = raw.distinct()
     flagged = rows
     if rules.key is not None:
@@ -74,11 +94,4 @@ def split_rows(
         F.when(_any(fk_checks), F.lit("foreign_key")),
         F.when(len_broken, F.lit("length")),
     )
-    judged = flagged.withColumn("_rules", F.filter(broken, lambda r: r.isNotNull()))
-    clean = judged.where(F.size("_rules") == 0).select(*raw.columns)
-    refused = judged.select(
-        F.lit(rules.table).alias("table_name"),
-        F.col(rules.row_key).cast("string").alias("row_key"),
-        F.explode("_rules").alias("rule"),
-    )
-    return clean, refused
+    return flagged.withColumn("_rules", F.filter(broken, lambda r: r.isNotNull())).select(*raw.columns, "_rules")

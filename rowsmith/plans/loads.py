@@ -8,13 +8,14 @@ commit; a rerun after a stop publishes the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.dates import parse_date
-from rowsmith.operators.quarantine import LoadRules, Reference, split_rows
+from rowsmith.operators.quarantine import LoadRules, Reference, clean_of, judge_rows, refusals_of
 from rowsmith.plans.publishing import job_store
 from rowsmith.sources.store import TableStore
 from rowsmith.sources.tables import LENGTH_LIMITS, read_table
@@ -54,15 +55,36 @@ BANK_RULES = (
 
 
 def load_tables(spark: SparkSession, source_dir: str, rules: tuple[LoadRules, ...], store: TableStore) -> DataFrame:
-    """Load tables in order under ``rules``; publish clean tables and the quarantine."""
+    """Load tables under ``rules``; publish clean tables and the quarantine.
+
+    Tables whose parents are all loaded form a level; the tables of a level are
+    independent, so they run as concurrent Spark jobs.
+    """
     commit = store.begin()
     clean: dict[str, DataFrame] = {}
-    refusals = []
-    for r in rules:
-        ok, refused = split_rows(read_table(spark, source_dir, r.table), r, clean)
-        clean[r.table] = spark.read.parquet(commit.write(r.table, ok))
-        refusals.append(refused)
-    quarantine = reduce(DataFrame.unionByName, refusals)
+    refusals: dict[str, DataFrame] = {}
+
+    def load(r: LoadRules) -> tuple[str, DataFrame, DataFrame]:
+        # Rules are evaluated once; clean rows and refusals both come from the
+        # judged rows written to storage.
+        raw = read_table(spark, source_dir, r.table)
+        judged_path = f"{commit.path_for(r.table)}-judged"
+        judge_rows(raw, r, clean).write.mode("errorifexists").parquet(judged_path)
+        judged = spark.read.parquet(judged_path)
+        written = spark.read.parquet(commit.write(r.table, clean_of(judged, raw.columns)))
+        return r.table, written, refusals_of(judged, r)
+
+    pending = list(rules)
+    while pending:
+        level = [r for r in pending if all(ref.parent in clean for ref in r.references)]
+        if not level:
+            raise ValueError("load rules reference a table that is never loaded")
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            for name, written, refused in pool.map(load, level):
+                clean[name] = written
+                refusals[name] = refused
+        pending = [r for r in pending if r.table not in clean]
+    quarantine = reduce(DataFrame.unionByName, [refusals[r.table] for r in rules])
     path = commit.write("quarantine", quarantine)
     commit.publish()
     return spark.read.parquet(path)
