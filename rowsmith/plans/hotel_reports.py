@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.functions.text import has_word, same_text, starts_with_ignore_case
+from rowsmith.functions.text import has_word, same_text, starts_with_ignore_case, text_key
 from rowsmith.operators.relational import count_matches, not_in, rows_at_max
 from rowsmith.plans.common import CLEAN_BOOKINGS_SQL, clean_bookings
 from rowsmith.sources.tables import read_table
@@ -329,3 +329,33 @@ def same_room_type(spark: SparkSession, source_dir: str, room_type: str) -> Data
     """Rooms whose type equals ``room_type`` ignoring case and trailing blanks."""
     rooms = read_table(spark, source_dir, "rooms")
     return rooms.where(same_text("room_type", room_type))
+
+
+# -------------------------------------------------------------- revenue by state
+
+GUEST_REVENUE_BY_STATE_SQL = f"""
+    WITH b AS ({CLEAN_BOOKINGS_SQL})
+    SELECT rtrim(lower(g.customer_state)) AS customer_state, count(*) AS booking_count,
+           CAST(sum(b.total_amount) AS DECIMAL(38,2)) AS revenue
+    FROM b JOIN guests g ON g.customer_id = b.customer_id
+    GROUP BY 1
+"""
+
+
+def guest_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings and revenue per guest state, states compared ignoring case and trailing blanks.
+
+    Bookings are first reduced to one row per guest (count and sum), so the
+    travel desk's many bookings cost one row in the join; states are then
+    grouped on their comparison key. Guests without a state form one group.
+    """
+    per_guest = clean_bookings(spark, source_dir).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount")
+    )
+    guests = read_table(spark, source_dir, "guests").select(
+        "customer_id", text_key("customer_state").alias("customer_state")
+    )
+    return per_guest.join(guests, "customer_id").groupBy("customer_state").agg(
+        F.sum("n").cast("bigint").alias("booking_count"),
+        F.sum("amount").cast("decimal(38,2)").alias("revenue"),
+    )

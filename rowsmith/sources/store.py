@@ -26,6 +26,9 @@ from rowsmith.sources.tables import read_table, table_path
 
 COMMIT_SCHEMA = "table_name string, path string"
 
+# Commit records under this name mark which stream batch a commit holds.
+BATCH_MARK = "_stream_batch"
+
 
 class TableStore:
     """Tables under ``root``, falling back to raw files in ``source_dir``.
@@ -58,6 +61,10 @@ class TableStore:
             self._records = [(r.version, r.table_name, r.path) for r in rows]
         return self._records
 
+    def refresh(self) -> None:
+        """Forget the cached commit records, so the next read sees other writers' commits."""
+        self._records = None
+
     def last_version(self) -> int:
         return max((v for v, _, _ in self.records()), default=0)
 
@@ -82,6 +89,11 @@ class TableStore:
     def has(self, name: str) -> bool:
         return name in self.paths()
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a commit already recorded stream batch ``batch_id``."""
+        mark = f"batch={batch_id}"
+        return any(name == BATCH_MARK and path == mark for _, name, path in self.records())
+
     def read(self, name: str) -> DataFrame:
         """The committed version of ``name``, else the raw table."""
         paths = self.paths().get(name)
@@ -112,8 +124,7 @@ class TableStore:
     def begin(self, version: int | None = None) -> "Commit":
         """Start a change that publishes its tables together.
 
-        ``version`` pins the version number (a stream passes its batch id, so a
-        replayed batch maps to the same version); by default the next one.
+        ``version`` pins the version number; by default the next one.
         """
         return Commit(self, self.last_version() + 1 if version is None else version)
 
@@ -167,6 +178,10 @@ class Commit:
         writer.parquet(path)
         return path
 
+    def mark_batch(self, batch_id: int) -> None:
+        """Record in this commit that it holds the output of stream batch ``batch_id``."""
+        self.written[BATCH_MARK] = [f"batch={batch_id}"]
+
     def adopt(self, name: str, paths: list[str]) -> None:
         """Publish folders written elsewhere (for example a snapshot copy) as ``name``."""
         self.written[name] = list(paths)

@@ -33,6 +33,7 @@ CASES = [
     (hotel_reports.guest_name_prefix, hotel_reports.GUEST_NAME_PREFIX_SQL),
     (hotel_reports.payment_method_search, hotel_reports.PAYMENT_METHOD_SEARCH_SQL),
     (hotel_reports.room_text_search, hotel_reports.ROOM_TEXT_SEARCH_SQL),
+    (hotel_reports.guest_revenue_by_state, hotel_reports.GUEST_REVENUE_BY_STATE_SQL),
     (staff_reports.staff_with_managers, staff_reports.STAFF_WITH_MANAGERS_SQL),
     (staff_reports.staff_hierarchy_roots, staff_reports.STAFF_HIERARCHY_ROOTS_SQL),
     (staff_reports.staff_paid_above_manager, staff_reports.STAFF_PAID_ABOVE_MANAGER_SQL),
