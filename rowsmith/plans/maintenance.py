@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.money import money
 from rowsmith.functions.text import same_text
-from rowsmith.operators.changes import delete_all, delete_where, insert_rows, update_where
+from rowsmith.operators.changes import Change, delete_all, delete_where, insert_rows, update_where
 from rowsmith.operators.constraints import check_breaches
 from rowsmith.operators.schema_ops import (
     add_columns,
@@ -29,7 +29,7 @@ from rowsmith.sources.store import TableStore
 from rowsmith.sources.tables import read_table, schema_of
 
 
-def update_by_keys(df: DataFrame, key: str, keys: DataFrame, assignments: dict) -> "Change":
+def update_by_keys(df: DataFrame, key: str, keys: DataFrame, assignments: dict) -> Change:
     """``UPDATE t SET .. WHERE key IN (SELECT ..)``: each row updated once.
 
     The subquery keys are made distinct before the join, so a row named by many
@@ -40,9 +40,7 @@ def update_by_keys(df: DataFrame, key: str, keys: DataFrame, assignments: dict)
     joined = df.join(marks, F.col(key) == F.col("_key"), "left")
     change = update_where(joined, F.col("_hit"), assignments)
     cols = df.columns
-    return type(change)(
-        change.table.select(*cols), change.inserted.select(*cols), change.deleted.select(*cols)
-    )
+    return Change(change.table.select(*cols), change.inserted.select(*cols), change.deleted.select(*cols))
 
 
 # ------------------------------------------------------------------ updates
