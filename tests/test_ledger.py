@@ -166,3 +166,23 @@ def test_withdrawals_split_over_many_partitions_equal_python_model(spark, start,
         expected[k] = (ok, balance)
     expected[10_000] = (True, Decimal("5500.00"))
     assert got == expected
+
+
+def test_ingest_in_two_deliveries_accounts_for_every_distinct_row(spark, sf_small, scratch):
+    from tests.stream_inputs import deliver, split_table
+
+    folder = scratch + "/landing"
+    files = split_table(sf_small, "ledger_entries", "recorded_at, transaction_id", 2, folder)
+    accounts = spark.read.parquet(f"{sf_small}/bank_accounts.parquet")
+    store = TableStore(spark, scratch + "/ingest2")
+    deliver(files[:1], folder)
+    bank_jobs.ingest_ledger_files(spark, folder, accounts, store)
+    deliver(files[1:], folder)
+    audit = bank_jobs.ingest_ledger_files(spark, folder, accounts, store).count()
+    assert bank_jobs.ingest_ledger_files(spark, folder, accounts, store).count() == audit
+    accepted = store.read("ledger_entries").select(*bank_jobs.LEDGER_COLUMNS)
+    refused = store.read("ledger_quarantine").select(*bank_jobs.LEDGER_COLUMNS).distinct()
+    distinct_input = spark.read.parquet(f"{sf_small}/ledger_entries.parquet").distinct()
+    assert accepted.count() == audit
+    assert accepted.unionByName(refused).distinct().count() == distinct_input.count()
+    assert accepted.exceptAll(distinct_input).count() == 0
