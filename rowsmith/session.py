@@ -60,4 +60,4 @@ def job_root(spark: SparkSession, job: str, source_dir: str) -> str:
     The folder depends only on the job and its source, so a rerun after a stop
     finds what the stopped run left and finishes the same tables.
     """
-    return f"{checkpoint_root(spark)}/rowsmith/{job}/{_slug(source_dir)}"
+    return f"{checkpoint_root(spark)}/rowsmith-jobs/{job}/{_slug(source_dir)}"
