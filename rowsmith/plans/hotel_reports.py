@@ -219,9 +219,15 @@ GUESTS_WITHOUT_BOOKINGS_SQL = """
 
 
 def guests_without_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Guests that no bookings row names (an anti join)."""
+    """Guests that no bookings row names (an anti join).
+
+    Booked guest ids are made distinct first, map-side, so a guest with a huge
+    share of the bookings sends one row per task to the join instead of all of
+    them (the skew handling of adaptive execution cannot split the right side
+    of an anti join).
+    """
     guests = read_table(spark, source_dir, "guests").select("customer_id", "customer_name")
-    booked = read_table(spark, source_dir, "bookings").select("customer_id")
+    booked = read_table(spark, source_dir, "bookings").select("customer_id").distinct()
     return guests.join(booked, "customer_id", "left_anti")
 
 
