@@ -53,23 +53,37 @@ ACTIVE_BOOKINGS_SQL = f"""
 """
 
 # The view is kept as SQL text, which Spark resolves again on every use, so it
-# follows whatever the base views point at when it is read.
-ACTIVE_BOOKINGS_VIEW = """
+# follows whatever the base views point at when it is read. A booking id is
+# kept when all its rows agree: per column, all NULL, or none NULL with equal
+# minimum and maximum (plain aggregates, so the grouping stays hash-based).
+_VIEW_COLUMNS = ("customer_id", "room_id", "check_in_date", "check_out_date", "total_amount")
+_AGREEMENT = ",\n               ".join(
+    f"count({c}) AS n_{c}, min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in _VIEW_COLUMNS
+)
+_ALL_AGREE = " AND ".join(f"(n_{c} = 0 OR (n_{c} = n AND lo_{c} = hi_{c}))" for c in _VIEW_COLUMNS)
+
+ACTIVE_BOOKINGS_VIEW = (
+    """
     CREATE OR REPLACE TEMPORARY VIEW {view} AS
     WITH grouped AS (
-        SELECT booking_id,
-               min(struct(customer_id, room_id, check_in_date, check_out_date, total_amount)) AS lo,
-               max(struct(customer_id, room_id, check_in_date, check_out_date, total_amount)) AS hi
+        SELECT booking_id, count(*) AS n,
+               """
+    + _AGREEMENT
+    + """
         FROM {bookings} GROUP BY booking_id
     ), b AS (
-        SELECT booking_id, lo.customer_id, lo.room_id, lo.check_in_date, lo.check_out_date
-        FROM grouped WHERE lo <=> hi
+        SELECT booking_id, lo_customer_id AS customer_id, lo_room_id AS room_id,
+               lo_check_in_date AS check_in_date, lo_check_out_date AS check_out_date
+        FROM grouped WHERE """
+    + _ALL_AGREE
+    + """
     )
     SELECT b.booking_id, g.customer_name, r.room_type, b.check_in_date, b.check_out_date
     FROM b JOIN {guests} g ON g.customer_id = b.customer_id
            JOIN {rooms} r ON r.room_id = b.room_id
     WHERE rtrim(lower(r.room_status)) = 'occupied'
 """
+)
 
 
 def register_active_bookings(
