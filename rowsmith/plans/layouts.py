@@ -68,7 +68,11 @@ def build_guest_name_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     guests = read_table(spark, source_dir, "guests").where(F.col("customer_name").isNotNull())
     store = job_store(spark, "build_guest_name_lookup", source_dir)
     commit = store.begin()
-    path = commit.write("guest_names", sorted_by(guests.select("customer_name", "customer_id"), ["customer_name"]))
+    path = commit.write(
+        "guest_names",
+        sorted_by(guests.select("customer_name", "customer_id"), ["customer_name"]),
+        shape=lambda w: w.option("maxRecordsPerFile", ROWS_PER_FILE),
+    )
     commit.publish()
     return spark.read.parquet(path)
 
@@ -96,7 +100,11 @@ def build_text_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the word index laid out by term and return it read back."""
     store = job_store(spark, "build_text_postings", source_dir)
     commit = store.begin()
-    path = commit.write("text_postings", sorted_by(text_postings(spark, source_dir), ["term"]))
+    path = commit.write(
+        "text_postings",
+        sorted_by(text_postings(spark, source_dir), ["term"]),
+        shape=lambda w: w.option("maxRecordsPerFile", ROWS_PER_FILE),
+    )
     commit.publish()
     return spark.read.parquet(path)
 
