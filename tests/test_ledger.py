@@ -207,3 +207,16 @@ def test_co_locate_keeps_each_key_in_one_task_after_a_keyed_join(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sorted(r.k for r in per_key) == [0, 1, 2, 3, 4]
     assert all(r["count"] == 1 for r in per_key)
+
+
+def test_ledger_jobs_match_replay_on_odd_rows(spark):
+    import os
+
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        return
+    con = duckdb_over(odd)
+    assert outcomes(bank_jobs.run_guarded_withdrawals(spark, odd), "transaction_id") == replay_withdrawals(con)
+    assert outcomes(bank_jobs.run_transfer_requests(spark, odd), "request_id") == replay_transfers(con)
