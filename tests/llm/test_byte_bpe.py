@@ -9,7 +9,7 @@ from rowsmith.llm.vocabulary import rank_file, read_ranks
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD_TEXTS = [
     None, "", " ", "  \n\n x", "it's   I'LL we'd", "  a　 b\x85c\x1cd​e", "naïve 漢字かな 😀👍🏽 ½²٣", "<|endoftext|>",
-    "a" * 3000, "\t\t\r\n", "x\x00y", "é กำ",
+    "a" * 30_000, "\t\t\r\n", "x\x00y", "é กำ",
 ]
 
 
