@@ -124,3 +124,10 @@ def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """``doc_id``, the token ids of each text, and the text decoded from them."""
+    ranks = read_ranks(rank_file())
+    encoded = encode_texts(docs, ranks)
+    return encoded.select("doc_id", "ids", F.decode(decode_ids(F.col("ids"), ranks), "UTF-8").alias("text"))

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowsmith.llm.slices import slice_of
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SLICES = 64
 SAMPLED_PER_SLICE = 32
@@ -49,16 +51,6 @@ def host_key(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.", -1)), "."), F.lit("."))
 
 
-def _slice_of(key: Column, bounds: list[str], low: int = 0) -> Column:
-    """Number of ``bounds`` not above ``key``, by halving."""
-    if not bounds:
-        return F.lit(low)
-    mid = len(bounds) // 2
-    return F.when(key < bounds[mid], _slice_of(key, bounds[:mid], low)).otherwise(
-        _slice_of(key, bounds[mid + 1 :], low + mid + 1)
-    )
-
-
 def _slice_bounds(hosts: DataFrame) -> list[str]:
     """Keys that cut the hosts into slices of about equal size: a bounded hash sample, for balance only."""
     sample = hosts.orderBy(F.xxhash64("key"), "key").limit(SLICES * SAMPLED_PER_SLICE).collect()
@@ -84,11 +76,11 @@ def fitting_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     # '/' is the character after '.', so it ends the interval of keys with this prefix.
     end = F.concat(F.expr("left(key, length(key) - 1)"), F.lit("/"))
     opened = by_host.select(
-        F.explode(F.sequence(_slice_of(F.col("key"), bounds), _slice_of(end, bounds))).alias("slice"),
+        F.explode(F.sequence(slice_of(F.col("key"), bounds), slice_of(end, bounds))).alias("slice"),
         "key", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("host"), "depth", "rules",
     )
     points = hosts.select(
-        _slice_of(F.col("key"), bounds).alias("slice"), "key", F.lit(1).alias("kind"), "host",
+        slice_of(F.col("key"), bounds).alias("slice"), "key", F.lit(1).alias("kind"), "host",
         F.lit(None).cast("int").alias("depth"), F.lit(None).cast(by_host.schema["rules"].dataType).alias("rules"),
     )
     # At most one slot for each number of labels that a rule's host has.
