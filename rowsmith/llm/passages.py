@@ -27,6 +27,7 @@ from rowsmith.llm.text_arrays import Words, mix, split_words, text_slices, windo
 WINDOW = 20
 PLACE_BITS = 40
 SEED = 7
+SPAN_BITS = 20  # of a span's number, for how many windows it has
 
 
 def _tag(text: Column) -> Column:
@@ -78,12 +79,12 @@ def _file_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
 
 def _file_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Hashes of the windows in the ``spans`` (first window, number) of each text."""
+    """Hashes of the windows in the ``spans`` of each text: the first window's place and, in the lowest bits, their number."""
     for batch in text_slices(batches, "text"):
         words = split_words(batch.column("text"))
         spans = batch.column("spans")
-        owner, flat = pc.list_parent_indices(spans).to_numpy(zero_copy_only=False), spans.flatten()
-        start, counts = (flat.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
+        owner, flat = pc.list_parent_indices(spans).to_numpy(zero_copy_only=False), spans.flatten().to_numpy(zero_copy_only=False)
+        start, counts = flat >> SPAN_BITS, flat & ((1 << SPAN_BITS) - 1)
         at = _spread(words.starts[owner] + start, counts)
         low, high = (window_hashes(words.hashes(seed), window)[at].view(np.int64) for seed in (0, SEED))
         owner = np.repeat(owner, counts)
@@ -141,7 +142,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     spans = (
         anchors.join(repeated, "anchor")
         .groupBy("id", (F.col("at") - place).alias("tag"))
-        .agg(F.collect_set(F.struct(place.alias("start"), "n")).alias("spans"))
+        .agg(F.collect_set(F.shiftleft(place, SPAN_BITS) + F.col("n")).alias("spans"))
     )
     windows = _with_text(fresh, stored(spans)).select("id", "tag", "text", "spans")
     windows = stored(windows.mapInArrow(lambda b: _file_windows(b, window), "id long, at long, low long, high long"))

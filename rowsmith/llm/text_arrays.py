@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Bytes of text worked on at once: bounds a task's memory whatever batches hold.
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 8_000_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
