@@ -29,7 +29,7 @@ from rowsmith.llm.text_arrays import hash_strings, mix, split_words, text_slices
 
 # Similarity from which lines match, as a fraction.
 OVER, UNDER = 4, 5
-PROBES = 3
+PROBES = 2
 LINE_BITS = 40
 
 SETS = "id long, at long, low long, high long, size int, parity long, probes array<long>, rare array<int>"
@@ -76,29 +76,50 @@ def _word_sets(batches: Iterator[pa.RecordBatch], frequent: tuple[np.ndarray, np
         yield pa.record_batch(columns, names=[c.split()[0] for c in SETS.split(", ")])
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Of ``pairs`` (a line's ``id``, ``at`` and an earlier line's ``id2``, ``at2``): lines whose words match."""
+def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Of ``pairs`` (``x`` and ``y``, numbers of sets): the later set of each whose words are similar."""
     pairs = stored(pairs.distinct())
-    wanted = stored(pairs.select("id", "at").union(pairs.select("id2", "at2")).distinct())
-    by_text = wanted.select("id", F.expr(f"at & {-(1 << LINE_BITS)}").alias("tag"), "at").groupBy("id", "tag").agg(F.collect_list("at").alias("places"))
-    held = by_text.withColumnRenamed("id", "held_id").withColumnRenamed("tag", "held_tag")
-    lines = (
+    wanted = pairs.select(F.col("x").alias("number")).union(pairs.select("y")).distinct()
+    places = sets.join(wanted, "number").select("number", "id", "at")
+    tag = F.col("at").bitwiseAND(-(1 << LINE_BITS))
+    held = places.groupBy(F.col("id").alias("held_id"), tag.alias("held_tag")).agg(F.collect_list(F.struct("number", "at")).alias("places"))
+    line_of = lambda at: F.get("lines", at.bitwiseAND((1 << LINE_BITS) - 1).cast("int"))
+    words_of = lambda line: F.array_remove(F.array_distinct(F.split(line, r"[\x20\x09-\x0D]+")), "")
+    words = stored(
         texts.join(small_side(stored(held)), texts["id"].eqNullSafe(F.col("held_id")) & (texts["tag"] == F.col("held_tag")))
         .select("id", "places", F.split("text", "\n").alias("lines"))
-        .select("id", F.inline(F.transform("places", lambda at: F.struct(at.alias("at"), F.get("lines", at.bitwiseAND((1 << LINE_BITS) - 1).cast("int")).alias("line")))))
-        .distinct()
+        .select("id", F.inline(F.transform("places", lambda p: F.struct(p["number"].alias("number"), p["at"].alias("at"), line_of(p["at"]).alias("line")))))
+        .select("number", F.struct("id", "at").alias("place"), F.transform(words_of(F.col("line")), lambda w: F.xxhash64(w)).alias("words"))
     )
-    words = lines.select("id", "at", F.array_remove(F.array_distinct(F.split("line", r"[\x20\x09-\x0D]+")), "").alias("words"))
-    words = stored(words)
-    other = words.select(F.col("id").alias("other_id"), F.col("at").alias("other_at"), F.col("words").alias("other_words"))
-    both = pairs.join(words.withColumnsRenamed({"id": "own_id", "at": "own_at"}), F.col("id").eqNullSafe(F.col("own_id")) & (F.col("at") == F.col("own_at")))
-    both = both.join(other, F.col("id2").eqNullSafe(F.col("other_id")) & (F.col("at2") == F.col("other_at")))
-    shared = F.size(F.array_intersect("words", "other_words"))
-    return both.where(shared * UNDER >= (F.size("words") + F.size("other_words") - shared) * OVER).select("id", "at").distinct()
+    x = words.select(F.col("number").alias("x"), F.col("place").alias("x_place"), F.col("words").alias("x_words"))
+    y = words.select(F.col("number").alias("y"), F.col("place").alias("y_place"), F.col("words").alias("y_words"))
+    shared = F.size(F.array_intersect("x_words", "y_words"))
+    alike = shared * UNDER >= (F.size("x_words") + F.size("y_words") - shared) * OVER
+    later = F.when(F.col("x_place") > F.col("y_place"), F.col("x")).otherwise(F.col("y"))
+    return pairs.join(x, "x").join(y, "y").where(alike).select(later.alias("number")).distinct()
 
 
-def _without(lines: DataFrame, gone: DataFrame) -> DataFrame:
-    return lines.join(gone, lines["id"].eqNullSafe(gone["id"]) & (lines["at"] == gone["at"]), "left_anti")
+def _candidates(sets: DataFrame, settled: DataFrame) -> DataFrame:
+    """Pairs of sets that pass all filters, unless both are settled.
+
+    The larger set is looked up by its first fifth of rare words. The smaller one
+    needs to be filed under its first ninth only: it shares more of itself.
+    """
+    flagged = sets.join(settled.withColumn("settled", F.lit(True)), "number", "left")
+    words = flagged.select("number", "size", "parity", F.col("settled").isNull().alias("open"), F.posexplode("rare").alias("place", "word"))
+    x, y = words.alias("x"), words.where(F.col("place") * (OVER + UNDER) <= F.col("size") * (UNDER - OVER)).alias("y")
+    both = F.col("x.size") + F.col("y.size")
+    left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    # Similar sets share at least 4/9 of their sizes' sum, and differ in at most 1/9 of it.
+    return x.join(
+        y,
+        (F.col("x.word") == F.col("y.word"))
+        & (F.struct("y.size", "y.number") < F.struct("x.size", "x.number"))
+        & (F.col("y.size") * UNDER >= F.col("x.size") * OVER)
+        & (F.col("x.open") | F.col("y.open"))
+        & (left * (OVER + UNDER) >= both * OVER)
+        & (F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) * (OVER + UNDER) <= both * (UNDER - OVER)),
+    ).select(F.col("x.number").alias("x"), F.col("y.number").alias("y"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -110,31 +131,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     sets = stored(
         lines.groupBy("low", "high")
         .agg(F.min(F.struct("id", "at", "size", "parity", "probes", "rare")).alias("first"))
-        .select("low", "high", "first.*")
-    )
-    probes = sets.where("size >= 4").select("id", "at", F.posexplode("probes").alias("k", "probe"))
-    leaders = probes.groupBy("k", "probe").agg(F.min(place).alias("leader"), F.count("*").alias("n")).where("n > 1")
-    near = probes.join(leaders, ["k", "probe"]).where(place > F.col("leader"))
-    settled = stored(_similar(near.select("id", "at", F.col("leader.id").alias("id2"), F.col("leader.at").alias("at2")), texts))
-
-    rare = sets.select("id", "at", "size", "parity", F.posexplode("rare").alias("place", "word"))
-    x, y = _without(rare, settled).alias("x"), rare.alias("y")
-    both = F.col("x.size") + F.col("y.size")
-    # Similar sets share at least 4/9 of their sizes' sum, and differ in at most 1/9 of it.
-    left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-    pairs = x.join(
-        y,
-        (F.col("x.word") == F.col("y.word"))
-        & (F.struct("y.id", "y.at") < F.struct("x.id", "x.at"))
-        & (F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) * (OVER + UNDER) <= both * (UNDER - OVER))
-        & (left * (OVER + UNDER) >= both * OVER)
-        & (F.col("x.size") * UNDER >= F.col("y.size") * OVER)
-        & (F.col("y.size") * UNDER >= F.col("x.size") * OVER),
-    ).select("x.id", "x.at", F.col("y.id").alias("id2"), F.col("y.at").alias("at2"))
-    near_sets = settled.union(_similar(pairs, texts)).distinct().select(F.col("id").alias("near_id"), F.col("at").alias("near_at"))
-    judged = sets.join(near_sets, sets["id"].eqNullSafe(F.col("near_id")) & (sets["at"] == F.col("near_at")), "left").select(
-        "low", "high", place.alias("first"), F.col("near_at").isNotNull().alias("near")
+        .select(F.monotonically_increasing_id().alias("number"), "low", "high", "first.*")
     )
+    probes = sets.where(F.col("size") >= OVER).select("number", place.alias("place"), F.explode("probes").alias("probe"))
+    leaders = probes.groupBy("probe").agg(F.min(F.struct("place", "number")).alias("leader"), F.count("*").alias("n")).where("n > 1")
+    near = probes.join(leaders.select("probe", F.col("leader.number").alias("y")), "probe").where("number != y")
+    settled = stored(_similar(near.select(F.col("number").alias("x"), "y"), sets, texts))
+    near_sets = settled.union(_similar(_candidates(sets, settled), sets, texts)).distinct().withColumn("near", F.lit(True))
+    judged = sets.join(near_sets, "number", "left").select("low", "high", place.alias("first"), F.col("near").isNotNull().alias("near"))
     number = F.col("at").bitwiseAND((1 << LINE_BITS) - 1)
     return (
         lines.select("id", "at", "low", "high")
