@@ -9,7 +9,7 @@ passes is decided on the words themselves.
 
 Equal sets are joined into one first. A large group of slightly different copies
 would still give all its pairs, so most of its members are settled before the
-join by comparing each with the first line that shares one of a few minimum
+join by comparing each with the first line that shares one of a few pairs of minimum
 hashes. The join then looks for the remaining lines only.
 """
 
@@ -61,7 +61,8 @@ def _word_sets(batches: Iterator[pa.RecordBatch], frequent: tuple[np.ndarray, np
         prefix = np.where(size < OVER, 0, size - -(-size * OVER // UNDER) + 1)
         place = np.arange(len(value)) - np.repeat(first, size)
         rare = value[place < np.repeat(prefix, size)].astype(np.uint32).view(np.int32)
-        probes = np.stack([np.minimum.reduceat(mix(value + np.uint64(k)), first) for k in range(1, PROBES + 1)], axis=1)
+        least = [np.minimum.reduceat(mix(value + np.uint64(k)), first) for k in range(2 * PROBES)]
+        probes = np.stack([mix(a + mix(b)) for a, b in zip(least[::2], least[1::2], strict=True)], axis=1)
         owner = text[line]
         columns = [
             batch.column("id").take(pa.array(owner)),
@@ -99,6 +100,11 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(x, "x").join(y, "y").where(alike).select(later.alias("number")).distinct()
 
 
+def _few_differences(both: Column, x_parity: Column, y_parity: Column) -> Column:
+    """Whether two parity bitmaps allow similar sets, which differ in at most 1/9 of their sizes' sum."""
+    return F.bit_count(x_parity.bitwiseXOR(y_parity)) * (OVER + UNDER) <= both * (UNDER - OVER)
+
+
 def _candidates(sets: DataFrame, settled: DataFrame) -> DataFrame:
     """Pairs of sets that pass all filters, unless both are settled.
 
@@ -110,7 +116,7 @@ def _candidates(sets: DataFrame, settled: DataFrame) -> DataFrame:
     x, y = words.alias("x"), words.where(F.col("place") * (OVER + UNDER) <= F.col("size") * (UNDER - OVER)).alias("y")
     both = F.col("x.size") + F.col("y.size")
     left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-    # Similar sets share at least 4/9 of their sizes' sum, and differ in at most 1/9 of it.
+    # Similar sets share at least 4/9 of their sizes' sum.
     return x.join(
         y,
         (F.col("x.word") == F.col("y.word"))
@@ -118,7 +124,7 @@ def _candidates(sets: DataFrame, settled: DataFrame) -> DataFrame:
         & (F.col("y.size") * UNDER >= F.col("x.size") * OVER)
         & (F.col("x.open") | F.col("y.open"))
         & (left * (OVER + UNDER) >= both * OVER)
-        & (F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) * (OVER + UNDER) <= both * (UNDER - OVER)),
+        & _few_differences(both, F.col("x.parity"), F.col("y.parity")),
     ).select(F.col("x.number").alias("x"), F.col("y.number").alias("y"))
 
 
@@ -133,10 +139,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("id", "at", "size", "parity", "probes", "rare")).alias("first"))
         .select(F.monotonically_increasing_id().alias("number"), "low", "high", "first.*")
     )
-    probes = sets.where(F.col("size") >= OVER).select("number", place.alias("place"), F.explode("probes").alias("probe"))
-    leaders = probes.groupBy("probe").agg(F.min(F.struct("place", "number")).alias("leader"), F.count("*").alias("n")).where("n > 1")
-    near = probes.join(leaders.select("probe", F.col("leader.number").alias("y")), "probe").where("number != y")
-    settled = stored(_similar(near.select(F.col("number").alias("x"), "y"), sets, texts))
+    probes = sets.where(F.col("size") >= OVER).select("number", place.alias("place"), "size", "parity", F.explode("probes").alias("probe"))
+    leaders = probes.groupBy("probe").agg(F.min(F.struct("place", "number", "size", "parity")).alias("leader"), F.count("*").alias("n"))
+    near = probes.join(leaders.where("n > 1").select("probe", "leader"), "probe").where(F.col("number") != F.col("leader.number"))
+    near = near.where(_few_differences(F.col("size") + F.col("leader.size"), F.col("parity"), F.col("leader.parity")))
+    settled = stored(_similar(near.select(F.col("number").alias("x"), F.col("leader.number").alias("y")), sets, texts))
     near_sets = settled.union(_similar(_candidates(sets, settled), sets, texts)).distinct().withColumn("near", F.lit(True))
     judged = sets.join(near_sets, "number", "left").select("low", "high", place.alias("first"), F.col("near").isNotNull().alias("near"))
     number = F.col("at").bitwiseAND((1 << LINE_BITS) - 1)
