@@ -113,7 +113,8 @@ def _candidates(sets: DataFrame, settled: DataFrame) -> DataFrame:
     """
     flagged = sets.join(settled.withColumn("settled", F.lit(True)), "number", "left")
     words = flagged.select("number", "size", "parity", F.col("settled").isNull().alias("open"), F.posexplode("rare").alias("place", "word"))
-    x, y = words.alias("x"), words.where(F.col("place") * (OVER + UNDER) <= F.col("size") * (UNDER - OVER)).alias("y")
+    x, y = words.alias("x"), words.alias("y")
+    filed = F.col("y.place") * (OVER + UNDER) <= F.col("y.size") * (UNDER - OVER)
     both = F.col("x.size") + F.col("y.size")
     left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
     # Similar sets share at least 4/9 of their sizes' sum.
@@ -122,7 +123,8 @@ def _candidates(sets: DataFrame, settled: DataFrame) -> DataFrame:
         (F.col("x.word") == F.col("y.word"))
         & (F.struct("y.size", "y.number") < F.struct("x.size", "x.number"))
         & (F.col("y.size") * UNDER >= F.col("x.size") * OVER)
-        & (F.col("x.open") | F.col("y.open"))
+        # One condition on both sides: Spark then shuffles the words once and reads them twice.
+        & F.when(F.col("x.open") | F.col("y.open"), filed)
         & (left * (OVER + UNDER) >= both * OVER)
         & _few_differences(both, F.col("x.parity"), F.col("y.parity")),
     ).select(F.col("x.number").alias("x"), F.col("y.number").alias("y"))
