@@ -18,7 +18,7 @@ def parse_date(c: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column
     Surrounding white space is ignored. Impossible dates (month 13, day 40) are
     NULL rather than errors, so junk text never stops a job.
     """
-    text = F.trim(F.col(c) if isinstance(c, str) else c)
+    text = F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"(?U)^\s+|\s+$", "")
     return F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,6 @@ from rowsmith.session import checkpoint_root
 log = logging.getLogger(__name__)
 
 
-
 def to_cents(c) -> "F.Column":
     """Exact integer cents of a two-place decimal."""
     return (c * F.lit(100)).cast("bigint")
@@ -215,15 +215,7 @@ def closing_balances(accounts: DataFrame, outcomes: DataFrame, order_by: tuple[s
 
 # ------------------------------------------------------------------ transfers
 
-class TransfersDidNotSettle(RuntimeError):
-    """Raised when ordered transfers need more rounds than allowed."""
-
-
-def transfer_sequence(
-    requests: DataFrame,
-    accounts: DataFrame,
-    max_rounds: int = 200,
-) -> DataFrame:
+def transfer_sequence(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Outcomes of transfer requests as if executed one at a time in order.
 
     ``requests``: request_id, from_account_id, to_account_id, amount and
@@ -312,7 +304,7 @@ def transfer_sequence(
     )
     state = decide(legs, guess).withColumn("flipped", F.col("accepted") != F.col("_was")).drop("_was")
     state = materialize(state, "round-1")
-    for round_no in range(2, max_rounds + 2):
+    for round_no in count(2):
         flipped = state.where("flipped").select("request_id")
         if flipped.isEmpty():
             log.info("transfer outcomes settled after %d rounds", round_no - 1)
@@ -322,8 +314,6 @@ def transfer_sequence(
         redo = redo.withColumn("flipped", F.col("accepted") != F.col("_was")).drop("_was")
         kept = state.join(redo.select("request_id"), "request_id", "left_anti").withColumn("flipped", F.lit(False))
         state = materialize(kept.unionByName(redo), f"round-{round_no}")
-    else:
-        raise TransfersDidNotSettle(f"transfer outcomes did not settle within {max_rounds} rounds")
 
     # A self-transfer's legs cancel, so only the sender's debit needs care here.
     debit = F.when(F.col("accepted") & ~F.col("self"), F.col("amount_cents")).otherwise(F.lit(0))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -50,14 +50,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
-def _slug(text: str) -> str:
-    return re.sub(r"[^A-Za-z0-9._-]+", "_", text.strip("/"))[-120:] or "root"
-
-
 def job_root(spark: SparkSession, job: str, source_dir: str) -> str:
     """Folder where a job run over ``source_dir`` keeps its tables and progress.
 
-    The folder depends only on the job and its source, so a rerun after a stop
+    The folder is named by a digest of the source's whole path, so no two sources
+    share it. It depends on nothing else, so a rerun after a stop
     finds what the stopped run left and finishes the same tables.
     """
-    return f"{checkpoint_root(spark)}/rowsmith-jobs/{job}/{_slug(source_dir)}"
+    return f"{checkpoint_root(spark)}/rowsmith-jobs/{job}/{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()}"

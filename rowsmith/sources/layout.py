@@ -8,6 +8,7 @@ folders. These writers produce such layouts; the lookups read them back.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +16,6 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.text import text_key, words
 
-# Partition keys longer than this are replaced by a digest, so a very long text
-# value never becomes an over-long folder name.
-MAX_PARTITION_KEY = 64
-
 
 def sorted_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Range-partition and sort ``df`` on ``columns`` (a distributed sort).
@@ -41,21 +38,13 @@ def write_sorted(df: DataFrame, path: str, columns: Sequence[str], rows_per_file
 
 
 def partition_key(c: Column | str) -> Column:
-    """Folder key of a text value: its comparison key, or a digest when long."""
-    k = text_key(c)
-    return F.when(F.length(k) <= MAX_PARTITION_KEY, k).otherwise(
-        F.concat(F.lit("~"), F.substring(F.sha2(k, 256), 1, 32))
-    )
+    """Folder key of a text value: a digest of its comparison key, whatever its length."""
+    return F.sha2(text_key(c).cast("binary"), 256)
 
 
 def partition_key_of(value: str) -> str:
     """The folder key ``partition_key`` gives a Python string."""
-    k = value.lower().rstrip(" ")
-    if len(k) <= MAX_PARTITION_KEY:
-        return k
-    import hashlib
-
-    return "~" + hashlib.sha256(k.encode()).hexdigest()[:32]
+    return hashlib.sha256(value.lower().rstrip(" ").encode()).hexdigest()
 
 
 def write_partitioned_by_text(df: DataFrame, path: str, column: str, key_column: str) -> str:

@@ -155,15 +155,15 @@ class Commit:
     def append(self, name: str, df: DataFrame, onto_source: bool = False) -> str:
         """Add ``df``'s rows to ``name`` by writing one more folder for it.
 
-        With ``onto_source``, a table never committed before starts from its
-        raw file, so the first append keeps the raw rows.
+        With ``onto_source``, the rows are added to the raw table, not to what
+        earlier commits made of it, so a repeated job does not add them twice.
         """
         if self._current is None:
             self._current = self.store.paths()
         base = list(self._current.get(name, []))
         if name in self.written:
             base = self.written[name]
-        elif not base and onto_source and self.store.source_dir is not None:
+        elif onto_source and self.store.source_dir is not None:
             base = [table_path(self.store.source_dir, name)]
         path = self._write(name, df, None)
         self.written[name] = base + [path]

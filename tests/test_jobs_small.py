@@ -79,3 +79,29 @@ def test_day_end_balances_add_up(spark, sf_small):
     assert rows
     for r in rows:
         assert r.closing_balance == r.opening_balance - r.withdrawals_posted + r.net_transfers + r.interest
+
+
+def test_transfers_run_twice_post_once(spark, sf_small):
+    from rowsmith.plans.bank_jobs import run_transfer_requests
+    from rowsmith.plans.publishing import job_store
+
+    counts = []
+    for _ in range(2):
+        run_transfer_requests(spark, sf_small)
+        counts.append(job_store(spark, "run_transfer_requests", sf_small).read("ledger_entries").count())
+    assert counts[0] == counts[1]
+
+
+def test_sources_with_like_names_have_their_own_folders(spark):
+    from rowsmith.session import job_root
+
+    ends = "x" * 150
+    sources = ["/d/hotel/a", "/d/hotel_a", f"/one/{ends}", f"/two/{ends}"]
+    assert len({job_root(spark, "job", s) for s in sources}) == 4
+
+
+def test_dates_with_any_white_space(spark):
+    from rowsmith.functions.dates import parse_date
+
+    rows = spark.createDataFrame([("\t2024-01-02\n",), (" 01-02-2024\r\n",)], "d string")
+    assert {str(r[0]) for r in rows.select(parse_date("d")).collect()} == {"2024-01-02"}
