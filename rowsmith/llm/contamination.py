@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 from rowsmith.llm.stored import small_side, stored
 
 WINDOW = 10
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Runs of digits, ASCII letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of digits, ASCII letters and characters beyond ASCII; the rest parts them.
+UPPER = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
+BREAKS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 
 def words_of(text: Column) -> Column:
-    """Words of a text, A-Z lower-cased; null has none."""
-    return F.coalesce(F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    """Words of a text, A-Z lower-cased; null has none.
+
+    One pass turns every break into a blank, so that no pattern has to be matched.
+    """
+    blanks = F.translate(text, BREAKS + UPPER, " " * len(BREAKS) + UPPER.lower())
+    return F.coalesce(F.array_remove(F.split(blanks, " "), ""), F.array().cast("array<string>"))
 
 
 def item_windows(benchmark: DataFrame, size: int) -> DataFrame:
@@ -113,7 +117,7 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     found = passages(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
     counted = docs.select(
-        "doc_id", F.xxhash64("text").alias("digest"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words")
+        "doc_id", F.xxhash64("text").alias("digest"), F.size(words_of(F.col("text"))).cast("long").alias("n_words")
     )
     names = F.array_sort(F.coalesce("items", F.array().cast(found.schema["items"].dataType)).cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
