@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +67,14 @@ def count_matches(
 def when_true(predicate: Column) -> Column:
     """A predicate with NULL read as false, as a DELETE or UPDATE reads it."""
     return F.coalesce(predicate, F.lit(False))
+
+
+def single_value(df: DataFrame, col: str) -> Any:
+    """The value of ``col`` in the only row, as a scalar subquery gives it.
+
+    None without rows; an error when there are several, whatever they hold.
+    """
+    rows = df.select(col).take(2)
+    if len(rows) > 1:
+        raise ValueError(f"more than one row where a single {col} was asked for")
+    return rows[0][0] if rows else None

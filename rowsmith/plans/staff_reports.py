@@ -1,18 +1,19 @@
 """Staff reports over the roster: hierarchy, pay and tenure.
 
-The roster references itself through manager_id. Hierarchies are followed one
-hop only, as self joins on the employee key.
+The roster references itself through manager_id. Reports on direct managers are
+self joins on the employee key; ``staff_reporting_lines`` follows whole hierarchies.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.dates import parse_date, years_crossed
-from rowsmith.operators.relational import rows_at_max
+from rowsmith.operators.hierarchy import reporting_lines
+from rowsmith.operators.relational import count_matches, rows_at_max
 from rowsmith.sources.tables import read_table
 
 
@@ -126,3 +127,51 @@ def staff_tenure_over(
 def staff_tenure_over_three_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employees with more than three calendar years of service on 2025-02-21."""
     return staff_tenure_over(spark, source_dir, dt.date(2025, 2, 21), 3)
+
+
+# ------------------------------------------------------------------ departments
+
+def department_key(name: Column | str) -> Column:
+    """A department name without its spelling variants: case, white space, '&' for 'and'."""
+    spelled = F.lower(F.replace(F.col(name) if isinstance(name, str) else name, F.lit("&"), F.lit(" and ")))
+    return F.trim(F.regexp_replace(spelled, r"[ \t\r\n]+", " "))
+
+
+def staff_headcount_per_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees per listed department, 0 included; spelling variants are one department."""
+    departments = read_table(spark, source_dir, "departments").select(department_key("department_name").alias("department_name"))
+    staff = read_table(spark, source_dir, "staff_roster").select(department_key("department").alias("department"))
+    return count_matches(departments.distinct(), "department_name", staff, "department", "headcount")
+
+
+_DEPARTMENT_KEY_SQL = r"trim(regexp_replace(lower(replace({}, '&', ' and ')), '[ \t\r\n]+', ' ', 'g'))"
+
+STAFF_HEADCOUNT_SQL = f"""
+    WITH d AS (SELECT DISTINCT {_DEPARTMENT_KEY_SQL.format('department_name')} AS department_name FROM departments),
+    s AS (SELECT {_DEPARTMENT_KEY_SQL.format('department')} AS department FROM staff_roster)
+    SELECT department_name, count(department) AS headcount
+    FROM d LEFT JOIN s ON s.department = d.department_name GROUP BY department_name
+"""
+
+
+def staff_reporting_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each employee's level, the head of their hierarchy and the number of people below them."""
+    return reporting_lines(read_table(spark, source_dir, "staff_roster"), "employee_id", "manager_id")
+
+
+STAFF_REPORTING_LINES_SQL = """
+    WITH RECURSIVE step AS (
+        SELECT s.employee_id AS e, m.employee_id AS a FROM staff_roster s JOIN staff_roster m ON m.employee_id = s.manager_id
+    ), up AS (
+        SELECT e, a FROM step UNION SELECT up.e, step.a FROM up JOIN step ON step.e = up.a
+    ), reach AS (
+        SELECT e, a FROM up UNION SELECT employee_id, employee_id FROM staff_roster
+    ), head AS (
+        SELECT e, a AS head_id FROM reach JOIN staff_roster ON employee_id = a WHERE manager_id IS NULL
+    ), above AS (SELECT e, count(*) AS n FROM up GROUP BY e),
+    below AS (SELECT a, count(*) AS n FROM up WHERE a <> e GROUP BY a)
+    SELECT employee_id, CASE WHEN head_id IS NOT NULL THEN coalesce(above.n, 0) END AS level, head_id,
+           coalesce(below.n, 0) AS reports
+    FROM staff_roster LEFT JOIN head ON head.e = employee_id LEFT JOIN above ON above.e = employee_id
+    LEFT JOIN below ON below.a = employee_id
+"""

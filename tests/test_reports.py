@@ -9,13 +9,16 @@ import pytest
 from rowsmith.plans import (
     bank_jobs,
     bank_reports,
+    guest_accounts,
     hotel_changes,
     hotel_reports,
     integrity,
     layouts,
     loads,
     maintenance,
+    occupancy,
     staff_reports,
+    stored_rules,
 )
 from tests.conftest import data_root
 from tests.oracle import assert_matches_sql
@@ -77,6 +80,16 @@ CASES = [
     (layouts.write_rooms_partitioned, layouts.WRITE_ROOMS_PARTITIONED_SQL),
     (layouts.build_guest_name_lookup, layouts.BUILD_GUEST_NAME_LOOKUP_SQL),
     (layouts.build_text_postings, layouts.BUILD_TEXT_POSTINGS_SQL),
+    (occupancy.monthly_room_occupancy, occupancy.MONTHLY_ROOM_OCCUPANCY_SQL),
+    (occupancy.double_booked_rooms, occupancy.DOUBLE_BOOKED_ROOMS_SQL),
+    (guest_accounts.reconcile_booking_payments, guest_accounts.RECONCILE_BOOKING_PAYMENTS_SQL),
+    (guest_accounts.merge_duplicate_guests, guest_accounts.MERGE_DUPLICATE_GUESTS_SQL),
+    (guest_accounts.bookings_by_guest_email, guest_accounts.BOOKINGS_BY_GUEST_EMAIL_SQL),
+    (guest_accounts.archive_past_bookings, guest_accounts.ARCHIVE_PAST_BOOKINGS_SQL),
+    (staff_reports.staff_headcount_per_department, staff_reports.STAFF_HEADCOUNT_SQL),
+    (staff_reports.staff_reporting_lines, staff_reports.STAFF_REPORTING_LINES_SQL),
+    (stored_rules.add_key_constraints, stored_rules.ADD_KEY_CONSTRAINTS_SQL),
+    (stored_rules.narrow_money_columns, stored_rules.NARROW_MONEY_COLUMNS_SQL),
 ]
 
 
