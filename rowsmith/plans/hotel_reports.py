@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions.text import has_word, same_text, starts_with_ignore_case, text_key
 from rowsmith.operators.relational import count_matches, not_in, rows_at_max
 from rowsmith.plans.common import CLEAN_BOOKINGS_SQL, clean_bookings
-from rowsmith.sources.tables import read_table
+from rowsmith.sources.tables import read_table, table_path
 
 # ---------------------------------------------------------------- booking report
 
@@ -103,9 +103,14 @@ def register_active_bookings(
 
 
 def active_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bookings whose room is occupied, read through the ``active_bookings`` view."""
+    """Bookings whose room is occupied, read through the ``active_bookings`` view.
+
+    The base views are SQL text over the tables' folders, which Spark resolves on
+    every use, so the view also shows files that arrive later.
+    """
     for name in ("bookings", "guests", "rooms"):
-        read_table(spark, source_dir, name).createOrReplaceTempView(f"_rowsmith_{name}")
+        path = table_path(source_dir, name).replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW _rowsmith_{name} AS SELECT * FROM parquet.`{path}`")
     return register_active_bookings(
         spark, "_rowsmith_bookings", "_rowsmith_guests", "_rowsmith_rooms"
     )

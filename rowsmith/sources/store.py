@@ -170,7 +170,7 @@ class Commit:
         return path
 
     def _write(self, name, df, shape) -> str:
-        path = self.path_for(name)
+        path = f"{self.path_for(name)}-{len(self.written.get(name, []))}"
         writer = df.write.mode("errorifexists")
         if shape is not None:
             writer = shape(writer)

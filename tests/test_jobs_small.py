@@ -7,8 +7,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from rowsmith.plans import bank_jobs, integrity, maintenance
+from rowsmith.plans import bank_jobs, hotel_reports, integrity, maintenance
 from rowsmith.sources.store import TableStore
+from rowsmith.sources.tables import read_table, schema_of
 
 BOOKINGS = (
     "booking_id bigint, customer_id bigint, room_id bigint, check_in_date date, check_out_date date, "
@@ -105,3 +106,31 @@ def test_dates_with_any_white_space(spark):
 
     rows = spark.createDataFrame([("\t2024-01-02\n",), (" 01-02-2024\r\n",)], "d string")
     assert {str(r[0]) for r in rows.select(parse_date("d")).collect()} == {"2024-01-02"}
+
+
+def test_ingest_does_not_depend_on_how_rows_are_spread_over_files(spark, scratch):
+    accounts = spark.createDataFrame([(1,), (2,)], "account_id bigint")
+    row = lambda i, account, amount: (i, account, "Deposit", Decimal(amount), d(1), dt.datetime(2025, 3, 1))
+    # 10 is contradicted later, 11 is refused and sent again, 12 has an unknown account first, 13 is a copy.
+    rows = [row(10, 1, "5"), row(11, 1, "5"), row(11, 1, "6"), row(12, 9, "5"), row(13, 2, "5"),
+            row(10, 1, "7"), row(11, 1, "5"), row(12, 1, "5"), row(13, 2, "5"), row(14, 2, "5")]
+    outcomes = []
+    for name, parts in (("once", [rows]), ("split", [rows[:5], rows[5:]]), ("turned", [rows[5:], rows[:5]])):
+        store = TableStore(spark, f"{scratch}/{name}/store")
+        for i, part in enumerate(parts):
+            spark.createDataFrame(part, schema_of("ledger_entries")).coalesce(1).write.parquet(f"{scratch}/{name}/in/ledger_entries{i}.parquet")
+            bank_jobs.ingest_ledger_files(spark, f"{scratch}/{name}/in/*", accounts, store, "*.parquet")
+        tables = [store.read(t).collect() for t in ("ledger_entries", "ledger_audit", "ledger_quarantine")]
+        outcomes.append([sorted(map(str, t)) for t in tables])
+    assert outcomes[0] == outcomes[1] == outcomes[2]
+    assert sorted(r.audit_id for r in store.read("ledger_audit").collect()) == [13, 14]
+
+
+def test_active_bookings_view_shows_later_files(spark, sf_small, scratch):
+    for name in ("bookings", "guests", "rooms"):
+        read_table(spark, sf_small, name).write.parquet(f"{scratch}/{name}.parquet")
+    view = hotel_reports.active_bookings(spark, scratch)
+    before, booking = view.count(), view.select("booking_id").first()[0]
+    new = read_table(spark, sf_small, "bookings").where(F.col("booking_id") == booking).limit(1)
+    new.withColumn("booking_id", F.lit(-1).cast("bigint")).write.mode("append").parquet(f"{scratch}/bookings.parquet")
+    assert spark.table("active_bookings").count() == before + 1
