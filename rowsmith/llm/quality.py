@@ -22,11 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.llm.stored import stored
 from rowsmith.llm.text_arrays import split_words, text_slices
 
-# Labelled documents used for fitting, and the longest of them in lines.
+# Labelled documents used for fitting, and their lines in all.
 TRAINING_DOCS = 3000
-TRAINING_LINES = 64
+TRAINING_LINES = 64 * TRAINING_DOCS
+# Lines of a training document that follow each other in one chain.
+CHAIN = 64
 STEPS, RATE, DECAY = 200, 0.1, 1e-3
 KEEP_FROM = 0.3
 
@@ -156,22 +159,30 @@ def fit_field(lines: Lines, good: np.ndarray) -> LineField:
     return unpack(weights)
 
 
+def even_share(sizes: list[int], total: int) -> int:
+    """The most that each can have of its size so that all have at most ``total``."""
+    for left, size in zip(range(len(sizes), 0, -1), sorted(sizes), strict=True):
+        if size * left > total:
+            return total // left
+        total -= size
+    return max(sizes, default=0)
+
+
 def train_quality(docs: DataFrame, labels: DataFrame) -> LineField:
-    """Fit the field on up to ``TRAINING_DOCS`` labelled documents of up to ``TRAINING_LINES`` lines.
+    """Fit the field on up to ``TRAINING_DOCS`` labelled documents with up to ``TRAINING_LINES`` lines in all.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). The sample is
-    picked by a hash of the id. Labels that are null or name no document are
+    picked by a hash of the id. If it has too many lines, the longest documents
+    give only their first ones. Labels that are null or name no document are
     passed over; without any usable label every line is as likely good as bad.
     """
-    picked = (
-        labels.where("doc_id is not null and quality is not null")
-        .select(F.col("doc_id").alias("id"), F.col("quality").cast("int").alias("quality"))
-        .orderBy(F.xxhash64("id"), "id", "quality")
-        .limit(TRAINING_DOCS)
-    )
-    texts = docs.select(docs["doc_id"].alias("id"), docs["text"].alias("text"))
-    short = F.size(F.split("text", "\n")) <= TRAINING_LINES
-    rows = texts.join(F.broadcast(picked), "id").where(short).select("quality", "text")
+    known = labels.where("doc_id is not null and quality is not null").select(F.col("doc_id").alias("id"), F.col("quality").cast("int").alias("quality"))
+    texts = docs.select(docs["doc_id"].alias("id"), docs["text"].alias("text")).where("text is not null")
+    sizes = texts.select("id", F.size(F.split("text", "\n")).alias("lines")).join(known, "id")
+    sizes = sizes.groupBy("id", "quality").agg(F.max("lines").alias("lines"))
+    picked = stored(sizes.orderBy(F.xxhash64("id"), "id", "quality").limit(TRAINING_DOCS))
+    share = even_share([row.lines for row in picked.select("lines").collect()], TRAINING_LINES)
+    rows = texts.join(F.broadcast(picked), "id").select("quality", F.substring_index("text", "\n", share).alias("text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -183,9 +194,10 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> LineField:
     sample = rows.mapInArrow(measure, "quality int, features array<double>").collect()
     sample.sort(key=lambda row: (row.quality, row.features))
     width = 1 + 3 * MEASURES
-    counts = np.array([len(row.features) // width for row in sample], np.int64)
+    chains = [(min(CHAIN, n - at), row.quality == 1) for row in sample for n in [len(row.features) // width] for at in range(0, n, CHAIN)]
+    counts = np.array([size for size, _ in chains], np.int64)
     features = np.array([x for row in sample for x in row.features]).reshape(-1, width)
-    return fit_field(Lines(counts, np.ones(len(features)), features), np.array([row.quality == 1 for row in sample]))
+    return fit_field(Lines(counts, np.ones(len(features)), features), np.array([good for _, good in chains], bool))
 
 
 def score_quality(docs: DataFrame, field: LineField, name: str = "score") -> DataFrame:

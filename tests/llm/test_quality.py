@@ -3,7 +3,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from rowsmith.llm.quality import LineField, Lines, document_quality, good_chance, score_quality
+from rowsmith.llm.quality import LineField, Lines, document_quality, even_share, good_chance, score_quality, train_quality
 
 
 def test_chances_equal_sums_over_all_labellings():
@@ -35,6 +35,15 @@ def test_held_out_documents_are_told_apart(spark, sf_mid):
     assert np.mean([p == y for _, p, y in held]) > 0.95
 
 
+def test_long_documents_shape_the_field(spark):
+    rows = [(i, "\n".join(["plain words in a line", "#### $$$$ ####"][i % 2] for _ in range(100 + i))) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(20)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in score_quality(docs, train_quality(docs, labels)).collect()}
+    assert all((score > 0.9) if i % 2 == 0 else (score < 0.1) for i, score in scores.items())
+    assert [even_share(sizes, 10) for sizes in ([], [2, 3], [1, 20, 30], [50])] == [0, 3, 4, 10]
+
+
 def test_odd_rows(spark):
     field = LineField(np.full(19, 0.1), np.zeros((2, 2)), np.zeros(2))
     rows = [(None, None, 1), (1, "", 2), (2, "\n \n", 3), (3, "A b\n\nc", 4), (3, "A b\n\nc", 4), (4, "x " * 50_000, 5)]
