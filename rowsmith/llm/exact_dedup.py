@@ -21,8 +21,13 @@ from rowsmith.llm.key_groups import with_groups
 from rowsmith.llm.stored import BROADCAST_BYTES, stored
 from rowsmith.session import checkpoint_root
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# State in RocksDB files. Each partition has a store of its own, so none reserves
+# disk space ahead of need, and a batch saves its changes instead of whole stores.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 BREAKS = " \t\n\x0b\x0c\r"
 
 
@@ -60,8 +65,9 @@ def follow_texts(docs: DataFrame, folder: str, digest: Callable[[Column], Column
     """
     entries = located_texts(docs, digest).groupBy("digest").agg(*_group())
     spark = docs.sparkSession
-    before = spark.conf.get(PROVIDER_SETTING)
-    spark.conf.set(PROVIDER_SETTING, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (
             entries.writeStream.outputMode("update")
@@ -72,7 +78,8 @@ def follow_texts(docs: DataFrame, folder: str, digest: Callable[[Column], Column
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(PROVIDER_SETTING, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def repeated_texts(spark: SparkSession, folder: str) -> DataFrame:
