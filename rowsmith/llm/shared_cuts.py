@@ -13,7 +13,8 @@ def shared_cuts(a_cuts: np.ndarray, b_cuts: np.ndarray, low: np.ndarray, high: n
     shared cut near its middle, and both halves are treated the same way; an
     interval without one inside is done. All intervals of a depth are divided at once.
     """
-    found = [low, high]
+    found = np.zeros(len(a_cuts), bool)
+    found[low] = found[high] = True
     while len(low):
         divisible = high - low > 1
         low, high = low[divisible], high[divisible]
@@ -23,9 +24,9 @@ def shared_cuts(a_cuts: np.ndarray, b_cuts: np.ndarray, low: np.ndarray, high: n
         cut[none] = _last_shared(a_cuts, b_cuts, middle[none] - 1, low[none])
         inside = cut > low
         low, cut, high = low[inside], cut[inside], high[inside]
-        found.append(cut)
-        low, high = np.concatenate([low, cut]), np.concatenate([cut, high])
-    return np.unique(np.concatenate(found))
+        found[cut] = True
+        low, high = np.column_stack([low, cut]).ravel(), np.column_stack([cut, high]).ravel()  # in order, which bisecting is fastest for
+    return np.flatnonzero(found)
 
 
 def _next_shared(a_cuts: np.ndarray, b_cuts: np.ndarray, at: np.ndarray, end: np.ndarray) -> np.ndarray:

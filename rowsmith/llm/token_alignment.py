@@ -19,15 +19,16 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.llm.byte_bpe import WORDS
 from rowsmith.llm.shared_cuts import shared_cuts
 from rowsmith.llm.stored import stored
 from rowsmith.llm.text_arrays import text_slices
+from rowsmith.llm.vocabulary import rank_file, read_ranks
 
-BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 # Bytes of text aligned at once, and links of one group written out one by one; both bound memory only.
 SLICE_BYTES = 2_000_000
@@ -51,18 +52,13 @@ class Side:
 
 
 class TokenizerPair:
-    """A byte-level BPE tokenizer and a piece tokenizer, read from their files."""
-
-    def __init__(self, byte_file: str, piece_file: str):
-        self.bytewise = tokenizers.Tokenizer.from_file(byte_file)
-        self.bytewise.encode_special_tokens = True
-        self.piecewise = sentencepiece.SentencePieceProcessor(model_file=piece_file)
-        # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from U+0100 on.
-        shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        byte_of = {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(sorted({*range(256)} - {*shown}))}
-        entries = sorted((i, token) for token, i in self.bytewise.get_vocab().items())
-        self.a = Side.of([bytes(byte_of[c] for c in token) for _, token in entries], "|")
-        model = self.piecewise
+    """A byte-level BPE tokenizer, given by its ranks, and a piece tokenizer."""
+
+    def __init__(self, rank_path: str, piece_path: str):
+        ranks = read_ranks(rank_path)
+        self.bytewise = tiktoken.Encoding("bytewise", pat_str=WORDS.removeprefix("(?U)"), mergeable_ranks=ranks, special_tokens={})
+        self.piecewise = model = sentencepiece.SentencePieceProcessor(model_file=piece_path)
+        self.a = Side.of(sorted(ranks, key=ranks.__getitem__), "|")
         pieces = [
             bytes([int(model.id_to_piece(i)[3:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
             for i in range(model.get_piece_size())
@@ -71,11 +67,10 @@ class TokenizerPair:
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of every text on both sides; none where the tokens do not spell a blank and the text."""
-        spaced = [f" {text}" if text else "" for text in texts]
-        a = [e.ids for e in self.bytewise.encode_batch_fast(spaced, add_special_tokens=False)]
+        a = [self.bytewise.encode_ordinary(f" {text}") if text else [] for text in texts]
         b = self.piecewise.encode(texts, num_threads=1)
-        for i, text in enumerate(spaced):
-            if not text.encode() == _spelled(a[i], self.a) == _spelled(b[i], self.b):
+        for i, text in enumerate(texts):
+            if text and not f" {text}".encode() == _spelled(a[i], self.a) == _spelled(b[i], self.b):
                 a[i], b[i] = [], []
         return a, b
 
@@ -85,10 +80,9 @@ def _spelled(ids: list[int], side: Side) -> bytes:
 
 
 @cache
-def tokenizer_pair(byte_file: str, piece_file: str) -> TokenizerPair:
+def tokenizer_pair(rank_path: str, piece_path: str) -> TokenizerPair:
     """The tokenizers, read once in each worker process."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TokenizerPair(byte_file, piece_file)
+    return TokenizerPair(rank_path, piece_path)
 
 
 def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +113,7 @@ def align(pair: TokenizerPair, texts: list[str]) -> tuple[dict[str, np.ndarray |
         "n_a": np.diff(a_starts), "n_b": np.diff(b_starts), "n_groups": np.diff(groups), "n_links": np.diff(links[groups] if len(cuts) else groups),
         "groups_sha256": _group_digests(pair, a, b, a_first, b_first, groups),
     }
-    return columns, *_linked_pairs(a, b, a_first, b_first, groups, len(pair.b.pieces))
+    return columns, *_linked_pairs(pair, a, b, a_first, b_first, groups)
 
 
 def _group_digests(pair: TokenizerPair, a, b, a_first, b_first, groups) -> list[str]:
@@ -141,9 +135,9 @@ def _group_digests(pair: TokenizerPair, a, b, a_first, b_first, groups) -> list[
     return [hashlib.sha256(data[lo : hi - 1]).hexdigest() if hi > lo else "" for lo, hi in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
-def _linked_pairs(a, b, a_first, b_first, groups, size_b) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _linked_pairs(pair: TokenizerPair, a, b, a_first, b_first, groups) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct linked pairs of each text and their number: text index, pair, times."""
-    n_a, n_b = np.diff(a_first), np.diff(b_first)
+    n_a, n_b, size_b = np.diff(a_first), np.diff(b_first), len(pair.b.pieces)
     text = np.repeat(np.arange(len(groups) - 1), np.diff(groups))
     large = n_a * n_b > LARGE_GROUP
     # One link for each token of A and each of B beside it.
@@ -160,13 +154,15 @@ def _linked_pairs(a, b, a_first, b_first, groups, size_b) -> tuple[np.ndarray, n
         linked = (left[:, None] * size_b + right).ravel()
         parts.append((np.full(len(linked), text[g]), linked, np.outer(of_left, of_right).ravel()))
     texts, pairs, times = (np.concatenate(column) for column in zip(*parts, strict=True))
-    order = np.lexsort((pairs, texts))
-    texts, pairs, times = texts[order], pairs[order], times[order]
-    first = np.flatnonzero(np.concatenate([[True], (np.diff(texts) != 0) | (np.diff(pairs) != 0)])[: len(pairs)])
-    return texts[first], pairs[first], np.add.reduceat(times, first) if len(first) else times
+    size = len(pair.a.pieces) * len(pair.b.pieces)
+    keys = texts * size + pairs
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], np.diff(keys) != 0])[: len(keys)])
+    return *np.divmod(keys[first], size), np.add.reduceat(times[order], first) if len(first) else times
 
 
-def aligned_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+def aligned_documents(docs: DataFrame, rank_path: str, piece_path: str) -> DataFrame:
     """Every document's token counts, groups and linked pairs.
 
     Returns ``row`` (a number for each row), ``doc_id``, ``n_a``, ``n_b``,
@@ -176,7 +172,7 @@ def aligned_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataF
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = tokenizer_pair(byte_file, piece_file)
+        pair = tokenizer_pair(rank_path, piece_path)
         for batch in text_slices(batches, "text", SLICE_BYTES):
             columns, texts, pairs, times = align(pair, [text or "" for text in batch.column("text").to_pylist()])
             bounds = pa.array(np.searchsorted(texts, np.arange(batch.num_rows + 1)), pa.int32())
@@ -199,15 +195,15 @@ def pair_counts(aligned: DataFrame, size_b: int) -> DataFrame:
     return counts.join(F.broadcast(most), first_id == F.col("a")).select("pair", "documents", (F.col("documents") == F.col("most")).alias("best"))
 
 
-def link_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+def link_documents(docs: DataFrame, rank_path: str, piece_path: str) -> DataFrame:
     """Token groups of every document and how usual its links are in the whole corpus.
 
     Adds to the counts of ``aligned_documents`` ``n_best``, the links whose pair is
     found in as many documents as any other pair with its first id, and
     ``count_sum``, the documents with the link's pair summed over all links.
     """
-    aligned = stored(aligned_documents(docs, byte_file, piece_file))
-    counts = stored(pair_counts(aligned, sentencepiece.SentencePieceProcessor(model_file=piece_file).get_piece_size()))
+    aligned = stored(aligned_documents(docs, rank_path, piece_path))
+    counts = stored(pair_counts(aligned, sentencepiece.SentencePieceProcessor(model_file=piece_path).get_piece_size()))
     total = counts.agg(F.sum("documents")).first()[0] or 0
     common = F.col("documents") * F.lit(HOT_PAIRS) > F.lit(total)
     hot, rest = F.broadcast(counts.where(common)), counts.where(~common)
@@ -225,7 +221,6 @@ def link_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFram
 
 def document_alignments(spark: SparkSession, source_dir: str) -> DataFrame:
     """How a byte-level and a piece tokenizer cut every document alike."""
-    folder = os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    linked = link_documents(docs, os.path.join(folder, BYTE_TOKENIZER), os.path.join(folder, PIECE_TOKENIZER))
+    linked = link_documents(docs, rank_file(), os.path.join(os.environ["TOKENIZER_DIR"], PIECE_TOKENIZER))
     return linked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -7,11 +7,13 @@ import os
 from collections import Counter
 
 import numpy as np
+import tokenizers
 from hypothesis import given
 from hypothesis import strategies as st
 
 from rowsmith.llm.shared_cuts import shared_cuts
-from rowsmith.llm.token_alignment import BYTE_TOKENIZER, PIECE_TOKENIZER, TokenizerPair, document_alignments
+from rowsmith.llm.token_alignment import PIECE_TOKENIZER, TokenizerPair, document_alignments
+from rowsmith.llm.vocabulary import rank_file
 
 DOCS = "doc_id long, text string, pairs string, row int"
 TEXTS = [
@@ -27,10 +29,10 @@ def test_shared_cuts_are_the_common_places(a, b):
     assert a_cuts[found].tolist() == sorted({0, 61} | (a & b))
 
 
-def walk(pair, text):
+def walk(pair, bytewise, text):
     """Groups of one text as (ids of A, ids of B), walking along both lists."""
     text = text or ""
-    a = pair.bytewise.encode(" " + text, add_special_tokens=False).ids if text else []
+    a = bytewise.encode(" " + text, add_special_tokens=False).ids if text else []
     b = pair.piecewise.encode(text)
     spelled = [b"".join(side.pieces[i] for i in ids) for side, ids in ((pair.a, a), (pair.b, b))]
     if not text or spelled != [(" " + text).encode()] * 2:
@@ -52,12 +54,15 @@ def walk(pair, text):
 
 
 def test_equals_a_plain_walk(spark, scratch):
-    pair = TokenizerPair(*(os.path.join(os.environ["TOKENIZER_DIR"], f) for f in (BYTE_TOKENIZER, PIECE_TOKENIZER)))
+    folder = os.environ["TOKENIZER_DIR"]
+    pair = TokenizerPair(rank_file(), os.path.join(folder, PIECE_TOKENIZER))
+    bytewise = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    bytewise.encode_special_tokens = True
     docs = [(i, text, "clash", 1) for i, text in enumerate(TEXTS)] + [(0, TEXTS[0], "clash", 1), (None, TEXTS[1], None, None)]
     links = []
     for _, text, *_ in docs:
         found = Counter()
-        for left, right in walk(pair, text):
+        for left, right in walk(pair, bytewise, text):
             for x, n in Counter(left).items():
                 for y, m in Counter(right).items():
                     found[x, y] += n * m
@@ -68,7 +73,7 @@ def test_equals_a_plain_walk(spark, scratch):
         most[x] = max(most[x], n)
     expected = []
     for (doc_id, text, *_), found in zip(docs, links, strict=True):
-        groups = walk(pair, text)
+        groups = walk(pair, bytewise, text)
         written = ";".join(",".join(map(str, left)) + "|" + ",".join(map(str, right)) for left, right in groups)
         expected.append((
             doc_id, sum(len(left) for left, _ in groups), sum(len(right) for _, right in groups), len(groups), sum(found.values()),
