@@ -3,25 +3,15 @@
 A guard such as "refuse if the balance would drop below the floor" makes each
 outcome depend on every earlier outcome on the same account, so a running sum
 is wrong: a refused debit must not count. Money is handled as integer cents
-inside the sequential step, and as exact decimals everywhere else.
+where events are settled, and as exact decimals everywhere else.
 """
 
 from __future__ import annotations
 
-import logging
-import uuid
-from collections.abc import Iterator
-from itertools import count
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-
-from rowsmith.session import checkpoint_root
 
-log = logging.getLogger(__name__)
+from rowsmith.operators.settlement import settle
 
 
 def to_cents(c) -> "F.Column":
@@ -34,169 +24,36 @@ def from_cents(c) -> "F.Column":
     return (c.cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)")
 
 
-# ------------------------------------------------------------------ withdrawals
-
-WITHDRAWAL_OUT = "transaction_id long, account_id long, accepted boolean, balance_after_cents long"
-
+def in_cents(accounts: DataFrame) -> DataFrame:
+    """``account_id`` and the balance as ``cents``."""
+    return accounts.select("account_id", to_cents(F.col("balance")).alias("cents"))
 
-def _fold_withdrawals(floor_cents: int):
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Rows arrive sorted by account and posting order; the running balance
-        # is carried across Arrow batches, so no account is held in memory.
-        account, balance = None, None
-        for pdf in batches:
-            accounts = pdf["account_id"].to_numpy()
-            amounts = pdf["amount_cents"].to_numpy(dtype="float64", na_value=np.nan)
-            starts = pdf["balance_cents"].to_numpy(dtype="float64", na_value=np.nan)
-            known = pdf["known"].to_numpy()
-            n = len(pdf)
-            accepted = np.zeros(n, dtype=bool)
-            after = np.full(n, np.nan)
-            for i in range(n):
-                if accounts[i] != account:
-                    account = accounts[i]
-                    balance = None if (not known[i] or np.isnan(starts[i])) else int(starts[i])
-                a = amounts[i]
-                if balance is not None and not np.isnan(a) and a > 0 and balance - int(a) >= floor_cents:
-                    balance -= int(a)
-                    accepted[i] = True
-                if balance is not None:
-                    after[i] = balance
-            yield pd.DataFrame(
-                {
-                    "transaction_id": pdf["transaction_id"],
-                    "account_id": pdf["account_id"],
-                    "accepted": accepted,
-                    "balance_after_cents": pd.array(
-                        [None if np.isnan(x) else int(x) for x in after], dtype="Int64"
-                    ),
-                }
-            )
 
-    return fold
+def _outcomes(requests: DataFrame, key: str, account: str, settled: DataFrame, balance: str) -> DataFrame:
+    """One row per request: whether it was accepted, and the payer's balance after it (NULL if it has none)."""
+    paid = settled.where("NOT credit").select(F.col("event_id").alias(key), "accepted", from_cents(F.col("balance")).alias(balance))
+    return requests.select(key, account).join(paid, key, "left").withColumn("accepted", F.coalesce("accepted", F.lit(False)))
 
 
-def _slice_totals():
-    # Built per call so the step ships to executors by value, not by module name.
-    def local_paid(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Running total of valid withdrawal amounts per account inside one
-        # range partition, carried across Arrow batches; exact integer cents.
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        carry_account, carry = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            amounts = pdf["amount_cents"].fillna(0).astype("int64")
-            valid = amounts.where(amounts > 0, 0)
-            accounts = pdf["account_id"]
-            paid = valid.groupby(accounts, sort=False).cumsum()
-            if carry_account is not None:
-                paid = paid + np.where(accounts.to_numpy() == carry_account, carry, 0)
-            carry_account, carry = accounts.iloc[-1], int(paid.iloc[-1])
-            yield pdf.assign(part=part, local_paid=paid.astype("int64"))
-
-    return local_paid
-
+# ------------------------------------------------------------------ withdrawals
 
-def guarded_withdrawals(
-    withdrawals: DataFrame,
-    accounts: DataFrame,
-    floor: str = "5000.00",
-    order_by: tuple[str, ...] = ("recorded_at", "transaction_id"),
-) -> DataFrame:
+def guarded_withdrawals(withdrawals: DataFrame, accounts: DataFrame, floor: str = "5000.00") -> DataFrame:
     """Post withdrawals one at a time per account, refusing any that break the floor.
 
-    ``withdrawals`` holds transaction_id, account_id, amount and the order
-    columns; ``accounts`` holds account_id and balance. A debit that would leave
-    the balance below ``floor`` is refused and changes nothing; ending exactly
-    on the floor is accepted. NULL or non-positive amounts, unknown accounts and
-    NULL balances are refused. Returns transaction_id, account_id, accepted and
-    balance_after (NULL for unknown accounts).
-
-    Until an account's first refusal every valid withdrawal is accepted, and
-    the running total of amounts only grows, so that prefix is decided by a
-    prefix sum: rows are range-partitioned on (account, order), which spreads
-    a very active account over many tasks; each task sums its slice, and a
-    small table of slice totals (one row per account and partition) gives each
-    slice its offset. Only the rows from an account's first refusal on need a
-    sequential walk: they are hash-partitioned by account, sorted, and walked
-    by a pandas step carrying one balance, so no account is held in memory.
+    ``withdrawals`` holds transaction_id, account_id, amount and recorded_at, which
+    with transaction_id gives the order; ``accounts`` holds account_id and balance.
+    A debit that would leave the balance below ``floor`` is refused and changes
+    nothing; ending exactly on the floor is accepted. NULL or non-positive amounts,
+    unknown accounts and NULL balances are refused. Returns transaction_id,
+    account_id, accepted and balance_after (NULL for unknown accounts).
     """
-    spark = withdrawals.sparkSession
-    floor_cents = int(round(float(floor) * 100))
-    start = accounts.select(
-        "account_id", to_cents(F.col("balance")).alias("balance_cents"), F.lit(True).alias("known")
+    cents = to_cents(F.col("amount"))
+    events = withdrawals.select(
+        F.col("recorded_at").alias("at"), F.lit(0).alias("kind"), F.col("transaction_id").alias("event_id"),
+        F.col("account_id").alias("from_id"), F.lit(None).cast("bigint").alias("to_id"), cents.alias("cents"),
+        F.when(cents > 0, cents + to_cents(F.lit(floor).cast("decimal(18,2)"))).alias("needs"),
     )
-    extra_order = [c for c in order_by if c not in ("transaction_id", "account_id")]
-    rows = (
-        withdrawals.select("transaction_id", "account_id", to_cents(F.col("amount")).alias("amount_cents"), *extra_order)
-        .join(start, "account_id", "left")
-        .withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
-    )
-    ranged = rows.repartitionByRange("account_id", *order_by).sortWithinPartitions("account_id", *order_by)
-    local_schema = StructType(
-        ranged.schema.fields + [StructField("part", IntegerType()), StructField("local_paid", LongType())]
-    )
-    local = _materialize(ranged.mapInPandas(_slice_totals(), local_schema), "withdrawal-slices")
-
-    slices = local.groupBy("part", "account_id").agg(F.max("local_paid").alias("slice_paid"))
-    earlier = Window.partitionBy("account_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select(
-        "part", "account_id", F.coalesce(F.sum("slice_paid").over(earlier), F.lit(0)).alias("offset")
-    )
-    paid = local.join(offsets, ["part", "account_id"]).withColumn("paid", F.col("local_paid") + F.col("offset"))
-    in_prefix = F.coalesce(
-        F.col("known") & (F.col("paid") <= F.col("balance_cents") - F.lit(floor_cents)), F.lit(False)
-    )
-    paid = paid.withColumn("_prefix", in_prefix)
-
-    prefix = paid.where("_prefix").select(
-        "transaction_id",
-        "account_id",
-        F.coalesce(F.col("amount_cents") > 0, F.lit(False)).alias("accepted"),
-        (F.col("balance_cents") - F.col("paid")).alias("balance_after_cents"),
-    )
-    prefix_paid = paid.where("_prefix").groupBy("account_id").agg(F.max("paid").alias("_prefix_paid"))
-    tail = (
-        paid.where(~F.col("_prefix"))
-        .join(prefix_paid, "account_id", "left")
-        .withColumn("balance_cents", F.col("balance_cents") - F.coalesce(F.col("_prefix_paid"), F.lit(0)))
-    )
-    walked = (
-        co_locate(tail, "account_id")
-        .sortWithinPartitions("account_id", *order_by)
-        .select("transaction_id", "account_id", "amount_cents", "balance_cents", "known")
-        .mapInPandas(_fold_withdrawals(floor_cents), WITHDRAWAL_OUT)
-    )
-    return prefix.unionByName(walked).select(
-        "transaction_id", "account_id", "accepted", from_cents(F.col("balance_after_cents")).alias("balance_after")
-    )
-
-
-def co_locate(df: DataFrame, key: str) -> DataFrame:
-    """Put all rows of each ``key`` in one partition for a pandas step.
-
-    A pandas step states no required distribution, so a plain
-    ``repartition(key)`` over input already hashed on ``key`` can be dropped as
-    redundant, after which adaptive execution may read that input's shuffle
-    locally and scatter a key over tasks. Partitioning on a hash of the key is
-    never satisfied by the input, so the exchange always stays.
-    """
-    return df.repartition(F.xxhash64(F.col(key)))
-
-
-def _materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
-
-    Used where one computed result is read twice and must be identical both
-    times (range partitions are sampled), and to cut lineage.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/rowsmith-work/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return _outcomes(withdrawals, "transaction_id", "account_id", settle(events, in_cents(accounts)), "balance_after")
 
 
 def closing_balances(accounts: DataFrame, outcomes: DataFrame, order_by: tuple[str, ...], events: DataFrame) -> DataFrame:
@@ -224,106 +81,17 @@ def transfer_sequence(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     at that moment is strictly above the amount; the sender then loses and the
     receiver gains the amount. Returns request_id, accepted and sender_balance
     (the sender's balance right after the request; NULL for unknown senders).
-
-    Outcomes couple accounts, so they are found by fixed-point rounds instead
-    of a replay in one task. A round takes the current decisions, computes each
-    account's balance before each of its requests with a running sum over the
-    account's accepted legs, and decides the requests again. A decision depends
-    only on earlier requests, so the rounds settle on exactly the sequential
-    outcome, after at most as many rounds as the longest chain of decisions
-    that change one another; a round that changes nothing proves the result.
-
-    The first round covers every account. Later rounds recompute only accounts
-    with a leg whose decision flipped in the round before, since no other
-    account's inputs changed, so rounds shrink as the decisions settle. Each
-    round's state is written to the shared checkpoint folder and read back,
-    which cuts lineage and survives executor loss.
     """
-    spark = requests.sparkSession
-    rounds_dir = f"{checkpoint_root(spark)}/rowsmith-transfer-rounds/{uuid.uuid4().hex[:12]}"
-
-    def materialize(df: DataFrame, name: str) -> DataFrame:
-        path = f"{rounds_dir}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
-
-    known = accounts.select("account_id", to_cents(F.col("balance")).alias("start_cents"), F.lit(True).alias("_k"))
-    req = (
-        requests.select("request_id", "from_account_id", "to_account_id", "requested_at",
-                        to_cents(F.col("amount")).alias("amount_cents"))
-        .join(known.select(F.col("account_id").alias("from_account_id"), F.col("_k").alias("_from_known")),
-              "from_account_id", "left")
-        .join(known.select(F.col("account_id").alias("to_account_id"), F.col("_k").alias("_to_known")),
-              "to_account_id", "left")
-        .withColumn(
-            "valid",
-            F.coalesce(
-                (F.col("amount_cents") > 0) & F.col("_from_known").isNotNull() & F.col("_to_known").isNotNull(),
-                F.lit(False),
-            ),
-        )
-        .withColumn("self", F.coalesce(F.col("from_account_id") == F.col("to_account_id"), F.lit(False)))
-    )
-    # Two legs per request: the sender's and the receiver's.
-    legs = req.select(
-        "request_id", "requested_at", "amount_cents", "valid",
-        F.explode(
-            F.array(
-                F.struct(F.col("from_account_id").alias("account_id"), F.lit(-1).alias("sign"), F.lit(True).alias("is_sender")),
-                F.struct(F.col("to_account_id").alias("account_id"), F.lit(1).alias("sign"), F.lit(False).alias("is_sender")),
-            )
-        ).alias("leg"),
-    ).select("request_id", "requested_at", "amount_cents", "valid", "leg.*")
-    legs = legs.where(F.col("account_id").isNotNull()).join(known.select("account_id", "start_cents"), "account_id", "left")
-    legs = materialize(legs, "legs")
-
-    # Within one request the sender's leg sorts first, so a self-transfer's
-    # credit is never counted before its own debit.
-    before = Window.partitionBy("account_id").orderBy(
-        "requested_at", "request_id", F.col("is_sender").desc()
-    ).rowsBetween(Window.unboundedPreceding, -1)
-
-    def decide(some_legs: DataFrame, decisions: DataFrame) -> DataFrame:
-        """New decision and balance-before of every sender leg in ``some_legs``."""
-        delta = F.when(F.col("accepted"), F.col("sign") * F.col("amount_cents")).otherwise(F.lit(0))
-        balances = (
-            some_legs.join(decisions, "request_id")
-            .withColumn("_delta", delta)
-            .withColumn("_before", F.col("start_cents") + F.coalesce(F.sum("_delta").over(before), F.lit(0)))
-        )
-        return balances.where("is_sender").select(
-            "request_id",
-            (F.col("valid") & F.coalesce(F.col("_before") > F.col("amount_cents"), F.lit(False))).alias("accepted"),
-            "_before",
-            F.col("accepted").alias("_was"),
-        )
-
-    # First guess: each valid request judged against the opening balance alone.
-    guess = legs.where("is_sender").select(
-        "request_id", (F.col("valid") & F.coalesce(F.col("start_cents") > F.col("amount_cents"), F.lit(False))).alias("accepted")
-    )
-    state = decide(legs, guess).withColumn("flipped", F.col("accepted") != F.col("_was")).drop("_was")
-    state = materialize(state, "round-1")
-    for round_no in count(2):
-        flipped = state.where("flipped").select("request_id")
-        if flipped.isEmpty():
-            log.info("transfer outcomes settled after %d rounds", round_no - 1)
-            break
-        affected = legs.join(flipped, "request_id", "left_semi").select("account_id").distinct()
-        redo = decide(legs.join(affected, "account_id", "left_semi"), state.select("request_id", "accepted"))
-        redo = redo.withColumn("flipped", F.col("accepted") != F.col("_was")).drop("_was")
-        kept = state.join(redo.select("request_id"), "request_id", "left_anti").withColumn("flipped", F.lit(False))
-        state = materialize(kept.unionByName(redo), f"round-{round_no}")
-
-    # A self-transfer's legs cancel, so only the sender's debit needs care here.
-    debit = F.when(F.col("accepted") & ~F.col("self"), F.col("amount_cents")).otherwise(F.lit(0))
-    settled = state.join(req.select("request_id", "self", "amount_cents"), "request_id").select(
-        "request_id", "accepted", from_cents(F.col("_before") - debit).alias("sender_balance")
-    )
-    unknown_senders = requests.where(F.col("from_account_id").isNull()).select(
-        "request_id", F.lit(False).alias("accepted"), F.lit(None).cast("decimal(18,2)").alias("sender_balance")
+    cents = to_cents(F.col("amount"))
+    receivers = accounts.select(F.col("account_id").alias("to_account_id"), F.lit(True).alias("_known"))
+    events = requests.join(receivers, "to_account_id", "left").select(
+        F.col("requested_at").alias("at"), F.lit(1).alias("kind"), F.col("request_id").alias("event_id"),
+        F.col("from_account_id").alias("from_id"), F.col("to_account_id").alias("to_id"), cents.alias("cents"),
+        F.when((cents > 0) & F.col("_known"), cents + 1).alias("needs"),
     )
-    return settled.unionByName(unknown_senders)
+    paying = events.where(F.col("from_id").isNotNull())
+    outcomes = _outcomes(requests, "request_id", "from_account_id", settle(paying, in_cents(accounts)), "sender_balance")
+    return outcomes.drop("from_account_id")
 
 
 def net_moves(requests: DataFrame, accepted: DataFrame | None = None) -> DataFrame:

@@ -188,27 +188,6 @@ def test_ingest_in_two_deliveries_accounts_for_every_distinct_row(spark, sf_smal
     assert accepted.exceptAll(distinct_input).count() == 0
 
 
-def test_co_locate_keeps_each_key_in_one_task_after_a_keyed_join(spark):
-    from pyspark.sql import functions as F
-
-    from rowsmith.operators.ledger import co_locate
-
-    spark.conf.set("spark.sql.shuffle.partitions", "16")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        rows = spark.range(0, 4000).select((F.col("id") % 5).alias("k"), F.col("id").alias("v"))
-        small = spark.range(0, 5).select(F.col("id").alias("k"), F.lit(1).alias("w"))
-        # The join hashes on k; a later pandas step must still find each k in one task.
-        joined = rows.join(small, "k", "left")
-        placed = co_locate(joined, "k").select("k", F.spark_partition_id().alias("task")).distinct()
-        per_key = placed.groupBy("k").count().collect()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    assert sorted(r.k for r in per_key) == [0, 1, 2, 3, 4]
-    assert all(r["count"] == 1 for r in per_key)
-
-
 def test_ledger_jobs_match_replay_on_odd_rows(spark):
     import os
 
