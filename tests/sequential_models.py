@@ -58,3 +58,37 @@ def replay_transfers(con: duckdb.DuckDBPyConnection) -> dict:
                 balances[dst] = balances[dst] + amount
         out[rid] = (ok, balances.get(src) if src in balances else None)
     return out
+
+
+def replay_days(con: duckdb.DuckDBPyConnection, floor: Decimal = Decimal("5000.00")) -> dict:
+    """Closing balance, accepted and refused events per account and day, one event at a time."""
+    balances = {a: b for a, b in con.execute("SELECT account_id, balance FROM bank_accounts").fetchall()}
+    rows = con.execute(
+        """
+        WITH d AS (SELECT DISTINCT * FROM ledger_entries),
+        l AS (SELECT *, rtrim(lower(transaction_type)) AS t FROM d WHERE transaction_id IN
+              (SELECT transaction_id FROM d GROUP BY transaction_id HAVING count(*) = 1)),
+        r AS (SELECT DISTINCT ON (request_id) * FROM transfer_requests)
+        SELECT recorded_at AS ts, 0 AS kind, transaction_id AS id, CASE WHEN t = 'withdrawal' THEN account_id END AS payer,
+               CASE WHEN t = 'deposit' THEN account_id END AS payee, amount
+        FROM l WHERE t IN ('deposit', 'withdrawal')
+        UNION ALL SELECT requested_at, 1, request_id, from_account_id, to_account_id, amount FROM r
+        ORDER BY ts, kind, id
+        """
+    ).fetchall()
+    out = {}
+    for ts, kind, _, payer, payee, amount in rows:
+        named = {a for a in (payer, payee) if a in balances}
+        needed = named if kind == 0 else {payer, payee}
+        ok = amount is not None and amount > 0 and needed == named and bool(named)
+        if ok and payer is not None:
+            held = balances[payer]
+            ok = held is not None and (held > amount if kind else held - amount >= floor)
+        if ok and payer != payee:
+            for account, change in ((payer, -amount), (payee, amount)):
+                if account is not None and balances[account] is not None:
+                    balances[account] += change
+        for account in named:
+            _, accepted, refused = out.get((account, ts.date()), (None, 0, 0))
+            out[account, ts.date()] = (balances[account], accepted + ok, refused + (not ok))
+    return out
