@@ -13,6 +13,7 @@ from rowsmith.sources.store import TableStore
 from tests.conftest import data_root
 from tests.oracle import duckdb_over
 from tests.sequential_models import replay_days
+from tests.stream_inputs import deliver, split_table
 
 
 def closings(df):
@@ -48,3 +49,22 @@ def test_stopping_and_resuming_gives_the_same_days(spark, sf_small, scratch):
         last[account] = found[account, day][0]
     stored = {r.account_id: r.balance for r in store.read("bank_accounts").collect()}
     assert {account: stored[account] for account in last} == last
+
+
+def test_a_day_end_starts_from_the_last_ones_balances(spark, sf_small, scratch):
+    landing = f"{scratch}/landing"
+    first, second = split_table(sf_small, "ledger_entries", "recorded_at, transaction_id", 2, landing)
+    store, requests = TableStore(spark, f"{scratch}/store", sf_small), requests_once(spark, sf_small)
+    early = requests.where("requested_at < '2025-06-01'")
+    reports = []
+    for files, known in (([first], early), ([second], requests), ([], requests)):
+        deliver(files, landing)
+        rows = bank_days.end_day(store, landing, known).collect()
+        reports.append({r.account_id: r for r in rows})
+        for r in rows:
+            if r.opening_balance is not None:
+                assert r.closing_balance == r.opening_balance + r.deposits - r.withdrawals + r.net_transfers + r.interest
+    one, two, again = reports
+    assert {a: r.closing_balance for a, r in one.items()} == {a: r.opening_balance for a, r in two.items()}
+    assert again == two
+    assert any(r.withdrawals for r in two.values()) and any(r.net_transfers for r in two.values())

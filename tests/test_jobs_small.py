@@ -74,14 +74,6 @@ def test_identity_continues_after_the_last_issued_id(spark, scratch):
     assert [(r.account_number, r.new_id) for r in out.collect()] == [(1, 20253)]
 
 
-def test_day_end_balances_add_up(spark, sf_small):
-    report = bank_jobs.bank_day_end(spark, sf_small)
-    rows = report.where("opening_balance IS NOT NULL").collect()
-    assert rows
-    for r in rows:
-        assert r.closing_balance == r.opening_balance - r.withdrawals_posted + r.net_transfers + r.interest
-
-
 def test_transfers_run_twice_post_once(spark, sf_small):
     from rowsmith.plans.bank_jobs import run_transfer_requests
     from rowsmith.plans.publishing import job_store
