@@ -65,17 +65,16 @@ def debit_accounts_above(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def occupy_rooms_of(spark: SparkSession, source_dir: str, customer_id: int, store: TableStore) -> DataFrame:
-    """Mark as occupied every room the guest has booked, each room once."""
-    rooms = read_table(spark, source_dir, "rooms")
-    booked = read_table(spark, source_dir, "bookings").where(F.col("customer_id") == customer_id).select("room_id")
-    change = update_by_keys(rooms, "room_id", booked, {"room_status": F.lit("Occupied")})
+def occupy_rooms_of(store: TableStore, customer_id: int) -> DataFrame:
+    """Mark as occupied every room the guest has booked, each room once; other rooms stay as the store has them."""
+    booked = store.read("bookings").where(F.col("customer_id") == customer_id).select("room_id")
+    change = update_by_keys(store.read("rooms"), "room_id", booked, {"room_status": F.lit("Occupied")})
     return publish_change(store, "rooms", change, report_images=True)
 
 
 def occupy_rooms_of_guest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mark the rooms booked by the corporate travel desk (guest 20001) occupied."""
-    return occupy_rooms_of(spark, source_dir, 20001, job_store(spark, "occupy_rooms_of_guest", source_dir))
+    return occupy_rooms_of(job_store(spark, "occupy_rooms_of_guest", source_dir), 20001)
 
 
 def validate_balance_updates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowsmith.operators.changes import conform
+from rowsmith.operators.changes import conform, insert_select
 from rowsmith.operators.constraints import key_breaches, orphan_counts
 from rowsmith.plans.publishing import job_store
-from rowsmith.sources.store import TableStore
+from rowsmith.sources.store import Commit, TableStore
 from rowsmith.sources.tables import FOREIGN_KEYS, PRIMARY_KEYS, read_table
 
 # ------------------------------------------------------------------ keys
@@ -26,14 +27,13 @@ def _rows(breaches: DataFrame) -> DataFrame:
     return breaches.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("breaking_rows"))
 
 
-def add_keys(
-    store: TableStore, tables: dict[str, DataFrame], primary: dict[str, str], foreign: tuple[tuple[str, str, str, str], ...]
+def judge_keys(
+    commit: Commit, tables: dict[str, DataFrame], primary: dict[str, str], foreign: tuple[tuple[str, str, str, str], ...]
 ) -> DataFrame:
-    """Try to add primary and foreign keys to filled tables; store those that no row breaks.
+    """Count the rows that break primary and foreign keys, and store with the commit which keys can be added.
 
-    ``foreign`` holds (table, column, parent table, parent column). A foreign key
-    also needs its parent's primary key. Returns one row per key with the number
-    of rows that break it and whether it was added; ``insert_checked`` reads them.
+    ``foreign`` holds (table, column, parent table, parent column). A key is added
+    if no row breaks it; a foreign key also needs its parent's primary key.
     """
     checks = [
         _rows(key_breaches(tables[table].select(column), column)).select(
@@ -48,25 +48,36 @@ def add_keys(
         )
         for table, column, parent, parent_key in foreign
     ]
-    commit = store.begin()
-    judged = store.spark.read.parquet(commit.write("judged_keys", reduce(DataFrame.unionByName, checks)))
+    spark = commit.store.spark
+    judged = spark.read.parquet(commit.write("judged_keys", reduce(DataFrame.unionByName, checks)))
     sound = judged.where("kind = 'primary_key' AND breaking_rows = 0").select(
         F.col("table_name").alias("parent_table"), F.col("column_name").alias("parent_column"), F.lit(True).alias("sound")
     )
     added = (F.col("breaking_rows") == 0) & ((F.col("kind") == "primary_key") | F.col("sound").isNotNull())
     keys = judged.join(sound, ["parent_table", "parent_column"], "left").withColumn("added", added).drop("sound")
-    path = commit.write("table_keys", keys)
+    return spark.read.parquet(commit.write("table_keys", keys))
+
+
+def add_keys(
+    store: TableStore, tables: dict[str, DataFrame], primary: dict[str, str], foreign: tuple[tuple[str, str, str, str], ...]
+) -> DataFrame:
+    """Try to add primary and foreign keys to filled tables; store those that no row breaks.
+
+    Returns one row per key with the number of rows that break it and whether it
+    was added; inserts read them.
+    """
+    commit = store.begin()
+    keys = judge_keys(commit, tables, primary, foreign)
     commit.publish()
-    return store.spark.read.parquet(path)
+    return keys
 
 
-def insert_checked(store: TableStore, table: str, batch: DataFrame) -> None:
-    """Append ``batch`` to a stored table, or raise if a row breaks one of its added keys.
+def check_keys(store: TableStore, table: str, batch: DataFrame) -> None:
+    """Raise if a row of ``batch`` would break one of the keys stored for ``table``.
 
     Of the stored table only ids that occur in the batch are looked at.
     """
     current = store.read(table)
-    batch = conform(batch, current.schema)
     for key in store.read("table_keys").where(F.col("added") & (F.col("table_name") == table)).collect():
         column = key["column_name"]
         if key["kind"] == "primary_key":
@@ -79,11 +90,32 @@ def insert_checked(store: TableStore, table: str, batch: DataFrame) -> None:
             broken = orphan_counts(batch, column, parent, key["parent_column"])
         if not broken.isEmpty():
             raise ValueError(f"rows for {table} break the {key['kind']} on {column}")
+
+
+def insert_checked(store: TableStore, table: str, batch: DataFrame) -> None:
+    """Append ``batch`` to a stored table, or raise if a row breaks one of its added keys."""
+    batch = conform(batch, store.read(table).schema)
+    check_keys(store, table, batch)
     commit = store.begin()
     commit.append(table, batch, onto_source=not store.has(table))
     commit.publish()
 
 
+def insert_query(commit: Commit, table: str, query: DataFrame, columns: list[str], schema: StructType | None = None) -> DataFrame:
+    """Append a query's rows to a stored table as part of ``commit``; return them as stored.
+
+    The query's columns are matched with ``columns`` by position; the table's other
+    columns become null. The whole insert is refused if their numbers differ or if a
+    row breaks a stored key. ``schema`` may widen the table's column types.
+    """
+    store = commit.store
+    # Written before it is checked, so that what is checked is what is appended.
+    rows = insert_select(store.spark.createDataFrame([], schema or store.read(table).schema), query, columns).inserted
+    rows = store.spark.read.parquet(commit.append(table, rows, onto_source=not store.has(table)))
+    check_keys(store, table, rows)
+    return rows
+
+
 def add_key_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Try to add every declared key to the filled hotel, staff and bank tables."""
     names = {*DECLARED_PRIMARY_KEYS, *(key[0] for key in DECLARED_FOREIGN_KEYS)}
