@@ -16,7 +16,7 @@ ends with the same tables. The store assumes one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -28,6 +28,9 @@ COMMIT_SCHEMA = "table_name string, path string"
 # Commit records under this name mark which stream batch a commit holds.
 BATCH_MARK = "_stream_batch"
 
+# Folder key of tables stored in buckets.
+BUCKET = "_bucket"
+
 
 class TableStore:
     """Tables under ``root``, falling back to raw files in ``source_dir``.
@@ -55,8 +58,10 @@ class TableStore:
         if self._records is None:
             try:
                 rows = self.spark.read.schema(COMMIT_SCHEMA + ", version int").json(self.commits_path).collect()
-            except AnalysisException:
-                rows = []
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                rows = []  # nothing committed yet
             self._records = [(r.version, r.table_name, r.path) for r in rows]
         return self._records
 
@@ -106,14 +111,14 @@ class TableStore:
         """Read a table made of store folders (``name/v=..``) and any outside folders.
 
         Store folders share one base path, so Spark reads them as one table
-        (their ``v`` folder key is dropped); outside folders are read alone.
+        (their folder keys are dropped); outside folders are read alone.
         """
         base = f"{self.root}/{name}"
         own = [p for p in paths if p.startswith(base + "/v=")]
         other = [p for p in paths if p not in own]
         frames = []
         if own:
-            frames.append(self.spark.read.option("basePath", base).parquet(*own).drop("v"))
+            frames.append(self.spark.read.option("basePath", base).parquet(*own).drop("v", BUCKET))
         frames.extend(self.spark.read.parquet(p) for p in other)
         out = frames[0]
         for f in frames[1:]:
@@ -192,15 +197,3 @@ class Commit:
         record.write.mode("errorifexists").json(f"{self.store.commits_path}/version={self.version}")
         self.store._records = None
         return self.version
-
-
-def publish_tables(
-    store: TableStore,
-    tables: Iterable[tuple[str, DataFrame]],
-) -> dict[str, DataFrame]:
-    """Write and publish tables in one commit; return them read back from storage."""
-    commit = store.begin()
-    for name, df in tables:
-        commit.write(name, df)
-    commit.publish()
-    return {name: store.read_paths(name, paths) for name, paths in commit.written.items()}
