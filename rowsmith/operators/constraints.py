@@ -24,11 +24,6 @@ def key_breaches(df: DataFrame, key: Column | str) -> DataFrame:
     return counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
 
 
-def unique_breaches(df: DataFrame, value: Column) -> DataFrame:
-    """``UNIQUE``: values carried by two or more rows; NULL counts as one value."""
-    return key_breaches(df, value)
-
-
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``NOT NULL``: rows holding NULL in each column, zero counts included.
 

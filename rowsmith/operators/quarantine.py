@@ -45,14 +45,6 @@ def _any(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, cols) if cols else F.lit(False)
 
 
-def split_rows(
-    raw: DataFrame, rules: LoadRules, clean_parents: dict[str, DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, refusals) of one table; refusals are table_name, row_key, rule."""
-    judged = judge_rows(raw, rules, clean_parents)
-    return clean_of(judged, raw.columns), refusals_of(judged, rules)
-
-
 def clean_of(judged: DataFrame, columns: list[str]) -> DataFrame:
     """The rows of a judged table that break no rule."""
     return judged.where(F.size("_rules") == 0).select(*columns)

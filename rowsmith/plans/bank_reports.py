@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.money import round_money
 from rowsmith.functions.text import text_key
+from rowsmith.operators.dedupe import conflicting_keys
 from rowsmith.plans.common import CLEAN_LEDGER_SQL, clean_ledger
 from rowsmith.sources.tables import read_table
 
@@ -75,19 +76,28 @@ def ledger_statement_for(
     types: Sequence[str],
     min_amount: Decimal,
 ) -> DataFrame:
-    """Entries in [start, end] of the given types (any case) above ``min_amount``."""
+    """Entries in [start, end] of the given types (any case) above ``min_amount``.
+
+    Re-sent copies count once, and ids re-sent with other values are left out. The
+    filters run first, in the scan; whether an id has other values is then looked
+    up for the entries found only.
+    """
     keys = [t.lower().rstrip(" ") for t in types]
-    return ledger.where(
+    found = ledger.where(
         F.col("transaction_date").between(F.lit(start), F.lit(end))
         & text_key("transaction_type").isin(keys)
         & (F.col("amount") > F.lit(min_amount))
-    ).select("transaction_id", "account_id", "transaction_type", "amount", "transaction_date")
+    ).distinct()
+    candidates = ledger.join(found.select("transaction_id"), "transaction_id", "left_semi")
+    return found.join(conflicting_keys(candidates, "transaction_id"), "transaction_id", "left_anti").select(
+        "transaction_id", "account_id", "transaction_type", "amount", "transaction_date"
+    )
 
 
 def ledger_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deposits, withdrawals and fees above 100.00 from January to March 2025."""
     return ledger_statement_for(
-        clean_ledger(spark, source_dir),
+        read_table(spark, source_dir, "ledger_entries"),
         dt.date(2025, 1, 1),
         dt.date(2025, 3, 31),
         ["Deposit", "Withdrawal", "Fee"],

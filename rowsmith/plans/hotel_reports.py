@@ -350,12 +350,6 @@ EXACT_DISTINCT_GUESTS_PER_MONTH_SQL = """
 """
 
 
-def same_room_type(spark: SparkSession, source_dir: str, room_type: str) -> DataFrame:
-    """Rooms whose type equals ``room_type`` ignoring case and trailing blanks."""
-    rooms = read_table(spark, source_dir, "rooms")
-    return rooms.where(same_text("room_type", room_type))
-
-
 # -------------------------------------------------------------- revenue by state
 
 GUEST_REVENUE_BY_STATE_SQL = f"""

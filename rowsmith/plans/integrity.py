@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.text import text_key
-from rowsmith.operators.changes import Change, delete_where, insert_rows
+from rowsmith.operators.changes import Change, conform, delete_where
 from rowsmith.operators.constraints import (
     blocked_deletes,
     check_breaches,
@@ -214,7 +214,9 @@ def booking_batch_violations(
     Rules: primary_key (id NULL, already stored, or twice in the batch),
     guest_reference, room_reference and dates. Columns: ``row_id``, booking_id, rule.
     """
-    existing = bookings.select(F.col("booking_id").alias("_id")).where(F.col("_id").isNotNull()).distinct()
+    # Of the stored ids only those in the batch matter.
+    ids = batch.select(F.col("booking_id").alias("_id")).distinct()
+    existing = bookings.select(F.col("booking_id").alias("_id")).join(ids, "_id", "left_semi").distinct()
     repeated = batch.groupBy(F.col("booking_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     clashes = existing.unionByName(repeated.select("_id")).distinct().withColumn("_clash", F.lit(True))
     guest_ids = guests.select(F.col("customer_id").alias("_g")).distinct().withColumn("_has_guest", F.lit(True))
@@ -249,7 +251,7 @@ def validated_booking_insert(spark: SparkSession, source_dir: str) -> DataFrame:
     path = commit.write("insert_violations", violations)
     refused = spark.read.parquet(path)
     if refused.isEmpty():
-        commit.write("bookings", insert_rows(bookings, batch.drop("change_seq")).table)
+        commit.append("bookings", conform(batch, bookings.schema), onto_source=True)
     commit.publish()
     return refused
 

@@ -64,14 +64,18 @@ WRITE_ROOMS_PARTITIONED_SQL = """
 
 
 def build_guest_name_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write (customer_name, customer_id) sorted by name, so one name reads little data."""
+    """Write (customer_name, customer_id) sorted by name, so one name reads little data.
+
+    Names come with Bloom filters, which let the reader skip row groups whose range
+    of names holds the one sought but that do not have it.
+    """
     guests = read_table(spark, source_dir, "guests").where(F.col("customer_name").isNotNull())
     store = job_store(spark, "build_guest_name_lookup", source_dir)
     commit = store.begin()
     path = commit.write(
         "guest_names",
         sorted_by(guests.select("customer_name", "customer_id"), ["customer_name"]),
-        shape=lambda w: w.option("maxRecordsPerFile", ROWS_PER_FILE),
+        shape=lambda w: w.option("maxRecordsPerFile", ROWS_PER_FILE).option("parquet.bloom.filter.enabled#customer_name", "true"),
     )
     commit.publish()
     return spark.read.parquet(path)
@@ -97,12 +101,12 @@ def text_postings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_text_postings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the word index laid out by term and return it read back."""
+    """Write the word index in the order of words and row keys, so that a common word fills several files."""
     store = job_store(spark, "build_text_postings", source_dir)
     commit = store.begin()
     path = commit.write(
         "text_postings",
-        sorted_by(text_postings(spark, source_dir), ["term"]),
+        sorted_by(text_postings(spark, source_dir), ["term", "row_key"]),
         shape=lambda w: w.option("maxRecordsPerFile", ROWS_PER_FILE),
     )
     commit.publish()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.money import money
 from rowsmith.functions.text import same_text
-from rowsmith.operators.changes import Change, delete_all, delete_where, insert_rows, update_where
+from rowsmith.operators.changes import Change, conform, delete_all, delete_where, update_where
 from rowsmith.operators.constraints import check_breaches
 from rowsmith.operators.schema_ops import (
     add_columns,
@@ -24,7 +24,7 @@ from rowsmith.operators.schema_ops import (
     change_column_type,
     drop_column,
 )
-from rowsmith.plans.publishing import job_store, publish_change
+from rowsmith.plans.publishing import append_rows, job_store, publish_change
 from rowsmith.sources.store import TableStore
 from rowsmith.sources.tables import read_table, schema_of
 
@@ -129,11 +129,11 @@ NEW_GUESTS = [
 
 
 def append_guest_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append two literal guests; the columns they omit are NULL."""
-    guests = read_table(spark, source_dir, "guests")
+    """Append two literal guests to the raw guests; the columns they omit are NULL."""
     batch = spark.createDataFrame(NEW_GUESTS, "customer_id bigint, customer_name string, email string")
-    change = insert_rows(guests, batch)
-    return publish_change(job_store(spark, "append_guest_rows", source_dir), "guests", change)
+    store = job_store(spark, "append_guest_rows", source_dir)
+    append_rows(store, "guests", conform(batch, schema_of("guests")))
+    return store.read("guests")
 
 
 STAFF_DEFAULTS = {"salary": Decimal("50000.00")}
@@ -148,9 +148,8 @@ def apply_column_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
     roster = read_table(spark, source_dir, "staff_roster")
     batch = roster.drop("salary", "bonus")
     filled = apply_defaults(batch, schema_of("staff_roster"), STAFF_DEFAULTS)
-    change = insert_rows(roster, filled)
-    publish_change(job_store(spark, "apply_column_defaults", source_dir), "staff_roster", change)
-    return filled.select("employee_id", "salary", "bonus")
+    new_rows = append_rows(job_store(spark, "apply_column_defaults", source_dir), "staff_roster", filled)
+    return new_rows.select("employee_id", "salary", "bonus")
 
 
 # ------------------------------------------------------------------ schema changes

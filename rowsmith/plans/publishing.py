@@ -42,3 +42,11 @@ def publish_change(
         commit.write(name, df)
     commit.publish()
     return store.spark.read.parquet(path)
+
+
+def append_rows(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
+    """Publish ``rows`` beside the raw rows of ``table``, writing nothing else; return them read back."""
+    commit = store.begin()
+    path = commit.append(table, rows, onto_source=True)
+    commit.publish()
+    return store.spark.read.parquet(path)

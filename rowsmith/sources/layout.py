@@ -51,10 +51,11 @@ def write_partitioned_by_text(df: DataFrame, path: str, column: str, key_column:
     """Write ``df`` partitioned on the comparison key of a text column.
 
     Case and trailing-blank variants share one folder, so a lookup that
-    ignores them opens one folder; the stored text stays in the data files.
+    ignores them opens one folder; the stored text stays in the data files. Small
+    folders get one file; a folder with much data is written by several tasks.
     """
     keyed = df.withColumn(key_column, partition_key(column))
-    keyed.repartition(key_column).write.mode("errorifexists").partitionBy(key_column).parquet(path)
+    keyed.hint("rebalance", key_column).write.mode("errorifexists").partitionBy(key_column).parquet(path)
     return path
 
 

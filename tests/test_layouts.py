@@ -56,3 +56,32 @@ def test_name_lookup_equals_filter(spark, sf_mid):
     via_lookup = {r.customer_id for r in lookup.where(F.col("customer_name") == name).collect()}
     guests = read_table(spark, sf_mid, "guests")
     assert via_lookup == {r.customer_id for r in guests.where(F.col("customer_name") == name).collect()}
+
+
+def rows_scanned(df) -> int:
+    """Rows that the file reader of a collected ``df`` handed on, after skipping row groups."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().get("numOutputRows").get().value()
+
+
+def test_name_lookup_reads_few_of_the_names(spark, sf_mid, scratch):
+    guests = read_table(spark, sf_mid, "guests").where("customer_name IS NOT NULL").select("customer_name", "customer_id")
+    path = write_sorted(guests, scratch + "/names", ["customer_name"], rows_per_file=50)
+    total, name = guests.count(), guests.orderBy("customer_id").first().customer_name
+    found = layouts.lookup_guest_ids(spark, path, name)
+    assert 0 < found.count() <= rows_scanned(found) <= total / 4
+
+
+def test_common_values_fill_several_files(spark, scratch):
+    rows = spark.range(200_000).select("id", F.lit("cash").alias("term"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200k")
+    try:
+        folder = write_partitioned_by_text(rows, scratch + "/by_text", "term", "k")
+        word = write_sorted(rows, scratch + "/by_word", ["term", "id"], rows_per_file=50_000)
+    finally:
+        spark.conf.set(size, before)
+    for path in (folder, word):
+        assert spark.read.parquet(path).select(F.input_file_name()).distinct().count() > 1
