@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowsmith.operators.changes import conform, insert_select
-from rowsmith.operators.constraints import key_breaches, orphan_counts
+from rowsmith.operators.constraints import check_breaches, key_breaches, orphan_counts
 from rowsmith.plans.publishing import job_store
 from rowsmith.sources.store import Commit, TableStore
 from rowsmith.sources.tables import FOREIGN_KEYS, PRIMARY_KEYS, read_table
@@ -72,13 +72,17 @@ def add_keys(
     return keys
 
 
-def check_keys(store: TableStore, table: str, batch: DataFrame) -> None:
-    """Raise if a row of ``batch`` would break one of the keys stored for ``table``.
+def check_insert(store: TableStore, table: str, batch: DataFrame) -> None:
+    """Raise if a row of ``batch`` would break a check rule or key stored for ``table``.
 
-    Of the stored table only ids that occur in the batch are looked at.
+    A rule that is NULL for a row lets it pass. Of the stored table only ids that
+    occur in the batch are looked at.
     """
-    current = store.read(table)
-    for key in store.read("table_keys").where(F.col("added") & (F.col("table_name") == table)).collect():
+    current, of_table = store.read(table), F.col("table_name") == table
+    for rule in store.read("table_rules").where(of_table).collect() if store.has("table_rules") else []:
+        if not check_breaches(batch, F.expr(rule["rule"])).isEmpty():
+            raise ValueError(f"rows for {table} break the rule {rule['rule_name']}")
+    for key in store.read("table_keys").where(F.col("added") & of_table).collect() if store.has("table_keys") else []:
         column = key["column_name"]
         if key["kind"] == "primary_key":
             stored = current.join(batch.select(column).distinct(), column, "left_semi").select(column)
@@ -93,9 +97,9 @@ def check_keys(store: TableStore, table: str, batch: DataFrame) -> None:
 
 
 def insert_checked(store: TableStore, table: str, batch: DataFrame) -> None:
-    """Append ``batch`` to a stored table, or raise if a row breaks one of its added keys."""
+    """Append ``batch`` to a stored table, or raise if a row breaks one of its stored rules or keys."""
     batch = conform(batch, store.read(table).schema)
-    check_keys(store, table, batch)
+    check_insert(store, table, batch)
     commit = store.begin()
     commit.append(table, batch, onto_source=not store.has(table))
     commit.publish()
@@ -106,13 +110,13 @@ def insert_query(commit: Commit, table: str, query: DataFrame, columns: list[str
 
     The query's columns are matched with ``columns`` by position; the table's other
     columns become null. The whole insert is refused if their numbers differ or if a
-    row breaks a stored key. ``schema`` may widen the table's column types.
+    row breaks a stored rule or key. ``schema`` may widen the table's column types.
     """
     store = commit.store
     # Written before it is checked, so that what is checked is what is appended.
     rows = insert_select(store.spark.createDataFrame([], schema or store.read(table).schema), query, columns).inserted
     rows = store.spark.read.parquet(commit.append(table, rows, onto_source=not store.has(table)))
-    check_keys(store, table, rows)
+    check_insert(store, table, rows)
     return rows
 
 

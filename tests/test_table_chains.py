@@ -86,3 +86,16 @@ def test_two_guests_rooms_both_stay_occupied(spark, sf_small, scratch):
         maintenance.occupy_rooms_of(store, guest)
     rooms = booked.where(F.col("customer_id").isin(first, second)).join(store.read("rooms"), "room_id")
     assert {r.room_status for r in rooms.collect()} == {"Occupied"}
+
+
+def test_inserts_keep_stored_check_rules(spark, scratch):
+    store = TableStore(spark, scratch)
+    staff = "employee_id bigint, salary decimal(10,2)"
+    commit = store.begin()
+    commit.write("staff", spark.createDataFrame([(1, Decimal("100.00"))], staff))
+    commit.publish()
+    assert maintenance.add_check_rule(store, "staff", store.read("staff"), "cap", "salary <= 60000.00").isEmpty()
+    with pytest.raises(ValueError, match="rule cap"):
+        insert_checked(store, "staff", spark.createDataFrame([(2, Decimal("5.00")), (3, Decimal("60000.01"))], staff))
+    insert_checked(store, "staff", spark.createDataFrame([(2, None), (3, Decimal("60000.00"))], staff))
+    assert sorted(r.employee_id for r in store.read("staff").collect()) == [1, 2, 3]
