@@ -150,7 +150,7 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
-        for batch in text_slices(batches, "text", SLICE):
+        for batch in text_slices(batches, "text", size=SLICE):
             rows = held + list(zip(*(c.to_pylist() for c in batch.columns), strict=True))
             held = rows[-1:]
             pairs = [(i, text, after) for (i, text, own), (_, after, _) in zip(rows, rows[1:], strict=False) if own]

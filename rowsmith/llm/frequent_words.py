@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.llm.text_arrays import hash_strings, split_words, text_slices
+from rowsmith.llm.text_arrays import SLICE_BYTES, hash_strings, split_words, text_slices
 
 # An item counts as frequent from this share of half the characters on. Texts have
 # at most half as many words as characters, so there are at most 1 / SHARE
@@ -19,17 +19,18 @@ SHARE = 2e-6
 Frequent = tuple[np.ndarray, np.ndarray]
 
 
-def frequent_items(docs: DataFrame, text_col: str, items_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> Frequent:
+def frequent_items(docs: DataFrame, text_col: str, items_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], size: int = SLICE_BYTES) -> Frequent:
     """Hashes of the frequent items in rising order, and their counts over all texts.
 
     ``items_of`` gives the distinct item hashes of a batch of texts with their
-    counts. A task reports the items that are frequent in a slice of its texts:
+    counts. A task reports the items that are frequent in a slice of its texts,
+    about ``size`` bytes:
     an item frequent overall is frequent in some slice. A count can fall short by
     the slices where the item is rare, less than the share in all.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", size=size):
             hashes, counts = items_of(batch.column("text"))
             often = counts >= max(2, SHARE * counts.sum())
             yield pa.record_batch([pa.array(hashes[often].view(np.int64)), pa.array(counts[often])], names=["item", "n"])

@@ -158,8 +158,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with the repeated lines taken out of ``text``, and their number in ``lines_removed``.
+def drop_repeated_lines(docs: DataFrame, removed_col: str = "lines_removed") -> DataFrame:
+    """``docs`` with the repeated lines taken out of ``text``, and their number in ``removed_col``.
 
     A line goes if an earlier line, by ``doc_id`` and then by place in the text,
     has similar words, whether or not that line stays itself. Lines without words
@@ -169,13 +169,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     through.
     """
     gone = repeated_lines(docs).withColumnsRenamed({"id": "gone_id", "tag": "gone_tag", "gone": "gone_lines"})
-    kept = [F.col(f"d.{c}") for c in docs.columns if c not in ("text", "lines_removed")]
+    kept = [F.col(f"d.{c}") for c in docs.columns if c not in ("text", removed_col)]
     same = F.col("d.doc_id").eqNullSafe(F.col("g.gone_id")) & (_tag(F.col("d.text")) == F.col("g.gone_tag"))
     numbered = F.transform(F.split("d.text", "\n"), lambda line, i: F.struct(i.alias("i"), line.alias("line")))
     rest = F.transform(F.filter(numbered, lambda p: ~F.array_contains("g.gone_lines", p["i"])), lambda p: p["line"])
     text = F.when(F.col("g.gone_lines").isNull(), F.col("d.text")).otherwise(F.array_join(rest, "\n"))
     removed = F.coalesce(F.size("g.gone_lines"), F.lit(0))
-    return docs.alias("d").join(gone.alias("g"), same, "left").select(*kept, text.alias("text"), removed.alias("lines_removed"))
+    return docs.alias("d").join(gone.alias("g"), same, "left").select(*kept, text.alias("text"), removed.alias(removed_col))
 
 
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,8 +186,11 @@ def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> Da
 
 def keep_new_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents without repeated lines; those that lose every line with words go."""
-    rest = drop_repeated_lines(docs)
-    emptied = (F.col("lines_removed") > 0) & ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    name = "lines_removed"
+    while name in docs.columns:
+        name += "_"
+    rest = drop_repeated_lines(docs, name)
+    emptied = (F.col(name) > 0) & ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     sized = rest.where(~emptied)
     if "n_chars" in docs.columns:
         sized = sized.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

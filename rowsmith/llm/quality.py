@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.llm.stored import stored
-from rowsmith.llm.text_arrays import split_words, text_slices
+from rowsmith.llm.text_arrays import SMALL_SLICE_BYTES, split_words, text_slices
 
 # Labelled documents used for fitting, and their lines in all.
 TRAINING_DOCS = 3000
@@ -34,9 +34,9 @@ STEPS, RATE, DECAY = 200, 0.1, 1e-3
 KEEP_FROM = 0.3
 
 MEASURES = 6
-UPPER = np.zeros(256, np.int32)
+UPPER = np.zeros(256, np.uint8)
 UPPER[ord("A") : ord("Z") + 1] = 1
-SYMBOL = np.zeros(256, np.int32)
+SYMBOL = np.zeros(256, np.uint8)
 SYMBOL[[c for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in ".,"]] = 1
 
 
@@ -74,8 +74,8 @@ def measure_lines(texts: pa.Array) -> Lines:
     low, high = offsets[:-1][kept] - offsets[0], offsets[1:][kept] - offsets[0]
 
     def total(table: np.ndarray) -> np.ndarray:
-        sums = np.concatenate([[0], np.cumsum(table[data], dtype=np.int64)])
-        return sums[high] - sums[low]
+        # Up to the next line with words: the bytes between are blanks, which no table counts.
+        return np.add.reduceat(table[data], low, dtype=np.int64)
 
     length, n_words = (high - low).astype(float), words.counts[kept].astype(float)
     different = np.unique(words.owner.astype(np.int64) * max(1, len(words.distinct)) + words.codes) // max(1, len(words.distinct))
@@ -185,7 +185,7 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> LineField:
     rows = texts.join(F.broadcast(picked), "id").select("quality", F.substring_index("text", "\n", share).alias("text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", size=SMALL_SLICE_BYTES):
             lines = measure_lines(batch.column("text"))
             ends = np.concatenate([[0], np.cumsum(lines.counts)]).astype(np.int32)
             flat = pa.ListArray.from_arrays(ends * lines.features.shape[1], pa.array(lines.features.ravel()))
@@ -207,22 +207,21 @@ def score_quality(docs: DataFrame, field: LineField, name: str = "score") -> Dat
     them. All other columns pass through unread, whatever their names but
     ``name``, which is replaced.
     """
-    kept = [c for c in docs.columns if c != name]
-    rows = docs.select(docs["text"].alias("text"), F.struct(*(docs[c] for c in kept)).alias("row"))
-    row_type = rows.schema["row"].dataType.simpleString()
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            lines = measure_lines(batch.column("text"))
-            sums = np.concatenate([[0], np.cumsum(lines.lengths * good_chance(field, lines))])
-            sizes = np.concatenate([[0], np.cumsum(lines.lengths)])
-            ends = np.cumsum(lines.counts)
-            good, size = sums[ends] - sums[lines.starts], sizes[ends] - sizes[lines.starts]
-            scores = np.clip(good / np.maximum(size, 1), 0, 1)
-            yield pa.record_batch([batch.column("row"), pa.array(scores)], names=["row", "score"])
-
-    scored = rows.mapInArrow(score, f"row {row_type}, score double")
-    return scored.select("row.*", F.col("score").alias(name))
+    @F.arrow_udf("double")
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            parts = [np.zeros(0)]
+            for batch in text_slices([pa.record_batch([column], names=["text"])], "text", size=SMALL_SLICE_BYTES):
+                lines = measure_lines(batch.column("text"))
+                sums = np.concatenate([[0], np.cumsum(lines.lengths * good_chance(field, lines))])
+                sizes = np.concatenate([[0], np.cumsum(lines.lengths)])
+                ends = np.cumsum(lines.counts)
+                good, size = sums[ends] - sums[lines.starts], sizes[ends] - sizes[lines.starts]
+                parts.append(np.clip(good / np.maximum(size, 1), 0, 1))
+            yield pa.array(np.concatenate(parts))
+
+    return docs.select(*(docs[c] for c in docs.columns if c != name), score(docs["text"]).alias(name))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -7,7 +7,7 @@ per-word work stays out of Python loops.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,8 @@ import xxhash
 
 # Bytes of text worked on at once: bounds a task's memory whatever batches hold.
 SLICE_BYTES = 8_000_000
+# The same for work that needs many numbers for each word.
+SMALL_SLICE_BYTES = 2_000_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -92,13 +94,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Arrow batches cut so that each holds about ``size`` bytes of text, one row at least."""
+def text_slices(batches: Iterable[pa.RecordBatch], *columns: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut so that each holds about ``size`` bytes of text in ``columns``, one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // size
+        sizes = sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
+        part = np.cumsum(sizes) // size
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(sizes)]
         for lo, hi in zip(edges, edges[1:], strict=False):
             yield batch.slice(lo, hi - lo)

@@ -173,7 +173,7 @@ def aligned_documents(docs: DataFrame, rank_path: str, piece_path: str) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(rank_path, piece_path)
-        for batch in text_slices(batches, "text", SLICE_BYTES):
+        for batch in text_slices(batches, "text", size=SLICE_BYTES):
             columns, texts, pairs, times = align(pair, [text or "" for text in batch.column("text").to_pylist()])
             bounds = pa.array(np.searchsorted(texts, np.arange(batch.num_rows + 1)), pa.int32())
             lists = [pa.ListArray.from_arrays(bounds, pa.array(values)) for values in (pairs, times.astype(np.int32))]

@@ -47,3 +47,8 @@ def test_odd_rows(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
     kept = keep_new_lines(spark, docs, "")
     assert kept.columns == docs.columns and {r.gone for r in kept.collect()} == set("abcdfghi")
+
+
+def test_a_column_named_like_the_count_stays(spark):
+    docs = spark.createDataFrame([(1, "one two", 77), (2, "one two\nthree", 88)], "doc_id long, text string, lines_removed long")
+    assert sorted(tuple(r) for r in keep_new_lines(spark, docs, "").collect()) == [(1, "one two", 77), (2, "three", 88)]
