@@ -29,6 +29,8 @@ from rowsmith.session import checkpoint_root
 
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 32 * 1024 * 1024
+# Ranges are read in a task each, up to this number of tasks.
+MOST_TASKS = 20_000
 BLOCK = 16 * 1024
 RECORDS_PER_BATCH = 256
 ID_PREFIX = "urn:page:"
@@ -219,7 +221,7 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True, r
             if rows:
                 yield batch_of(rows)
 
-    return ranges.repartition("path", "start").mapInArrow(read, RECORDS)
+    return ranges.repartition(max(1, min(ranges.count(), MOST_TASKS))).mapInArrow(read, RECORDS)
 
 
 def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:

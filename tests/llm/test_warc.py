@@ -4,6 +4,8 @@ import hashlib
 import io
 import zlib
 
+from pyspark.sql.functions import spark_partition_id
+
 from rowsmith.llm.warc import archive_pages, encode_record, members_in, read_archives, write_archives
 
 
@@ -41,6 +43,14 @@ def test_round_trip_of_odd_pages(spark, scratch):
     assert read_archives(spark, f"{scratch}/none").count() == 0
 
 
+def test_ranges_are_read_in_several_tasks(spark, scratch):
+    pages = spark.range(400).selectExpr("id page_id", "'http://a' url", "repeat(sha2(string(id), 512), 8) html").repartition(4)
+    write_archives(pages, f"{scratch}/w")
+    found = read_archives(spark, f"{scratch}/w", range_bytes=10_000)
+    assert found.count() == 400
+    assert found.select(spark_partition_id().alias("task")).distinct().count() > 4
+
+
 def test_pages(spark, sf_small):
     pages = {p.page_id: (p.html or "").encode() for p in spark.read.parquet(f"{sf_small}/pages.parquet").collect()}
     holder = {html: max(i for i, h in pages.items() if h == html) for html in set(pages.values())}
