@@ -4,7 +4,7 @@ Two lines are similar if their sets of words have a Jaccard similarity of at
 least 0.8. Similar lines are found by an exact set-similarity join: words are
 ordered by rarity, and similar sets must share one of their first, rarest words.
 Sets that share such a word are compared by size, by the word's places in both
-orders and by a parity bitmap, which all bound the similarity from above; what
+orders and by parity bitmaps, which all bound the similarity from above; what
 passes is decided on the words themselves.
 
 Equal sets are joined into one first. A large group of slightly different copies
@@ -32,7 +32,9 @@ OVER, UNDER = 4, 5
 PROBES = 2
 LINE_BITS = 40
 
-SETS = "id long, at long, low long, high long, size int, parity long, probes array<long>, rare array<int>"
+# Two bitmaps, each for half of all words: one alone fills up with the words of a long line.
+PARITIES = ["parity", "other_parity"]
+SETS = "id long, at long, low long, high long, size int, parity long, other_parity long, probes array<long>, rare array<int>"
 
 
 def _tag(text: Column) -> Column:
@@ -63,6 +65,7 @@ def _word_sets(batches: Iterator[pa.RecordBatch], frequent: tuple[np.ndarray, np
         rare = value[place < np.repeat(prefix, size)].astype(np.uint32).view(np.int32)
         least = [np.minimum.reduceat(mix(value + np.uint64(k)), first) for k in range(2 * PROBES)]
         probes = np.stack([mix(a + mix(b)) for a, b in zip(least[::2], least[1::2], strict=True)], axis=1)
+        bit, half = np.uint64(1) << (value >> np.uint64(58)), (value >> np.uint64(57)) & np.uint64(1)
         owner = text[line]
         columns = [
             batch.column("id").take(pa.array(owner)),
@@ -70,7 +73,7 @@ def _word_sets(batches: Iterator[pa.RecordBatch], frequent: tuple[np.ndarray, np
             pa.array(np.add.reduceat(mix(value), first).view(np.int64)),
             pa.array(np.add.reduceat(mix(value ^ np.uint64(0x5BF03635)), first).view(np.int64)),
             pa.array(size.astype(np.int32)),
-            pa.array(np.bitwise_xor.reduceat(np.uint64(1) << (value >> np.uint64(58)), first).view(np.int64)),
+            *(pa.array(np.bitwise_xor.reduceat(bit * (half == k), first).view(np.int64)) for k in range(len(PARITIES))),
             pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * PROBES), pa.array(probes.ravel().view(np.int64))),
             pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32)), pa.array(rare)),
         ]
@@ -100,9 +103,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(x, "x").join(y, "y").where(alike).select(later.alias("number")).distinct()
 
 
-def _few_differences(both: Column, x_parity: Column, y_parity: Column) -> Column:
-    """Whether two parity bitmaps allow similar sets, which differ in at most 1/9 of their sizes' sum."""
-    return F.bit_count(x_parity.bitwiseXOR(y_parity)) * (OVER + UNDER) <= both * (UNDER - OVER)
+def _few_differences(both: Column, x: str, y: str) -> Column:
+    """Whether the parity bitmaps of ``x`` and ``y`` allow similar sets, which differ in at most 1/9 of their sizes' sum."""
+    first, second = (F.bit_count(F.col(x + p).bitwiseXOR(F.col(y + p))) for p in PARITIES)
+    return (first + second) * (OVER + UNDER) <= both * (UNDER - OVER)
 
 
 def _candidates(sets: DataFrame, settled: DataFrame) -> DataFrame:
@@ -112,7 +116,7 @@ def _candidates(sets: DataFrame, settled: DataFrame) -> DataFrame:
     needs to be filed under its first ninth only: it shares more of itself.
     """
     flagged = sets.join(settled.withColumn("settled", F.lit(True)), "number", "left")
-    words = flagged.select("number", "size", "parity", F.col("settled").isNull().alias("open"), F.posexplode("rare").alias("place", "word"))
+    words = flagged.select("number", "size", *PARITIES, F.col("settled").isNull().alias("open"), F.posexplode("rare").alias("place", "word"))
     x, y = words.alias("x"), words.alias("y")
     filed = F.col("y.place") * (OVER + UNDER) <= F.col("y.size") * (UNDER - OVER)
     both = F.col("x.size") + F.col("y.size")
@@ -126,7 +130,7 @@ def _candidates(sets: DataFrame, settled: DataFrame) -> DataFrame:
         # One condition on both sides: Spark then shuffles the words once and reads them twice.
         & F.when(F.col("x.open") | F.col("y.open"), filed)
         & (left * (OVER + UNDER) >= both * OVER)
-        & _few_differences(both, F.col("x.parity"), F.col("y.parity")),
+        & _few_differences(both, "x.", "y."),
     ).select(F.col("x.number").alias("x"), F.col("y.number").alias("y"))
 
 
@@ -138,13 +142,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct("id", "at")
     sets = stored(
         lines.groupBy("low", "high")
-        .agg(F.min(F.struct("id", "at", "size", "parity", "probes", "rare")).alias("first"))
+        .agg(F.min(F.struct("id", "at", "size", *PARITIES, "probes", "rare")).alias("first"))
         .select(F.monotonically_increasing_id().alias("number"), "low", "high", "first.*")
     )
-    probes = sets.where(F.col("size") >= OVER).select("number", place.alias("place"), "size", "parity", F.explode("probes").alias("probe"))
-    leaders = probes.groupBy("probe").agg(F.min(F.struct("place", "number", "size", "parity")).alias("leader"), F.count("*").alias("n"))
+    probes = sets.where(F.col("size") >= OVER).select("number", place.alias("place"), "size", *PARITIES, F.explode("probes").alias("probe"))
+    leaders = probes.groupBy("probe").agg(F.min(F.struct("place", "number", "size", *PARITIES)).alias("leader"), F.count("*").alias("n"))
     near = probes.join(leaders.where("n > 1").select("probe", "leader"), "probe").where(F.col("number") != F.col("leader.number"))
-    near = near.where(_few_differences(F.col("size") + F.col("leader.size"), F.col("parity"), F.col("leader.parity")))
+    near = near.where(_few_differences(F.col("size") + F.col("leader.size"), "", "leader."))
     settled = stored(_similar(near.select(F.col("number").alias("x"), F.col("leader.number").alias("y")), sets, texts))
     near_sets = settled.union(_similar(_candidates(sets, settled), sets, texts)).distinct().withColumn("near", F.lit(True))
     judged = sets.join(near_sets, "number", "left").select("low", "high", place.alias("first"), F.col("near").isNotNull().alias("near"))

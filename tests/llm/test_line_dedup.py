@@ -1,5 +1,6 @@
 import numpy as np
 
+from rowsmith.llm import line_dedup
 from rowsmith.llm.line_dedup import drop_repeated_lines, keep_new_lines
 
 
@@ -52,3 +53,14 @@ def test_odd_rows(spark):
 def test_a_column_named_like_the_count_stays(spark):
     docs = spark.createDataFrame([(1, "one two", 77), (2, "one two\nthree", 88)], "doc_id long, text string, lines_removed long")
     assert sorted(tuple(r) for r in keep_new_lines(spark, docs, "").collect()) == [(1, "one two", 77), (2, "three", 88)]
+
+
+def test_unlike_long_lines_are_not_compared(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    # Made-up lines of some 150 words each from a stock of 2,000: they share many words, and none is similar to another.
+    rows = [(i, " ".join(f"w{w}" for w in random.choice(2_000, 150, replace=False))) for i in range(400)]
+    compared, similar = [], line_dedup._similar
+    monkeypatch.setattr(line_dedup, "_similar", lambda pairs, *rest: compared.append(pairs.distinct().count()) or similar(pairs, *rest))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r)[:2] for r in drop_repeated_lines(docs).collect()) == rows
+    assert sum(compared) < 10
