@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.llm.frequent_words import counts_of, frequent_words
 from rowsmith.llm.stored import small_side, stored
-from rowsmith.llm.text_arrays import hash_strings, mix, split_words, text_slices
+from rowsmith.llm.text_arrays import SMALL_SLICE_BYTES, hash_strings, mix, split_words, text_slices
 
 # Similarity from which lines match, as a fraction.
 OVER, UNDER = 4, 5
@@ -44,7 +44,7 @@ def _tag(text: Column) -> Column:
 
 def _word_sets(batches: Iterator[pa.RecordBatch], frequent: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """A row of ``SETS`` for every line that has words."""
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", size=SMALL_SLICE_BYTES):
         lists = pc.split_pattern(batch.column("text").cast(pa.large_string()), "\n")
         text = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False)
         number = np.arange(len(text)) - np.searchsorted(text, text)
@@ -55,7 +55,9 @@ def _word_sets(batches: Iterator[pa.RecordBatch], frequent: tuple[np.ndarray, np
         order = np.lexsort((hashes, counts_of(hashes, frequent)))
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
-        members = np.unique(words.owner.astype(np.int64) * len(order) + rank[words.codes])
+        # np.unique would hash the numbers, which takes several times as long as sorting them.
+        members = np.sort(words.owner.astype(np.int64) * len(order) + rank[words.codes])
+        members = members[np.diff(members, prepend=-1) != 0]
         line, value = members // len(order), hashes[order][members % len(order)]
         first = np.flatnonzero(np.diff(line, prepend=-1))
         size = np.diff(np.append(first, len(line)))
@@ -138,7 +140,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``id``, ``tag`` and ``gone``, the numbers from 0 of the lines to remove, for texts that have any."""
     texts = docs.select(docs["doc_id"].cast("long").alias("id"), _tag(docs["text"]).alias("tag"), docs["text"].alias("text"))
     frequent = frequent_words(docs)
-    lines = texts.mapInArrow(lambda batches: _word_sets(batches, frequent), SETS)
+    lines = stored(texts.mapInArrow(lambda batches: _word_sets(batches, frequent), SETS))
     place = F.struct("id", "at")
     sets = stored(
         lines.groupBy("low", "high")

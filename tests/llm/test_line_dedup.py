@@ -64,3 +64,20 @@ def test_unlike_long_lines_are_not_compared(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(tuple(r)[:2] for r in drop_repeated_lines(docs).collect()) == rows
     assert sum(compared) < 10
+
+
+def test_lines_are_split_once(spark, monkeypatch):
+    texts, word_sets = spark.sparkContext.accumulator(0), line_dedup._word_sets
+
+    def counted(batches, frequent):
+        def count():
+            for batch in batches:
+                texts.add(batch.num_rows)
+                yield batch
+
+        return word_sets(count(), frequent)
+
+    monkeypatch.setattr(line_dedup, "_word_sets", counted)
+    docs = spark.createDataFrame([(i, f"line {i} of some\nand the same one") for i in range(50)], "doc_id long, text string")
+    assert drop_repeated_lines(docs).where("lines_removed > 0").count() == 49
+    assert texts.value == 50
