@@ -7,7 +7,7 @@ import pytest
 
 from rowsmith.llm.components import components, links_by_key
 from rowsmith.llm.near_duplicates import (
-    Rarity, document_classes, duplicate_classes, keep_first_of_class, sample_bands, similarity, word_runs,
+    Rarity, document_classes, duplicate_classes, keep_first_of_class, run_counts, sample_bands, similarity, word_runs,
 )
 
 FLAT = Rarity((np.zeros(0, np.uint64), np.zeros(0, np.int64)), 10, 1)
@@ -109,6 +109,31 @@ def test_copies_in_a_third_of_the_rows_weigh_like_others(spark):
     assert found == {i: 0 if i < 20 else i for i in range(60)}
 
 
+def test_a_passage_of_several_documents_weighs_less(spark):
+    random = np.random.default_rng(14)
+    passage = [f"p{k}" for k in range(60)]
+    texts = [sentence(random, 400) + passage * (i < 15) for i in range(198)]
+    texts += [passage + [f"own{i}.{k}" for k in range(6)] for i in range(2)]
+    texts = [" ".join(words) for words in texts]
+    assert plain_similarity(*texts[-2:]) > 0.8
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for parts in (1, 7):
+        found = {r.doc.id: r["first"].id for r in duplicate_classes(docs.repartition(parts)).collect()}
+        assert found == {i: i for i in range(200)}
+
+
+def test_run_counts_over_slices(spark):
+    random = np.random.default_rng(16)
+    texts = [" ".join(f"w{x}" for x in random.integers(0, 3, 40)) for _ in range(30)]
+    rows = [(text, i % 5 == 0, i % 4) for i, text in enumerate(texts)]
+    expected = Counter(run for i, text in enumerate(texts) if i % 5 for run in plain_runs(text))
+    found = run_counts(spark.createDataFrame(rows, "text string, copy boolean, slice long"), 50_000_000).collect()
+    for number in range(4):
+        runs = {run for i, text in enumerate(texts) if i % 4 == number for run in plain_runs(text)}
+        counts = [n for row in found if row.slice == number for n in row.having]
+        assert sorted(counts) == sorted(expected[run] for run in runs if expected[run] > 1)
+
+
 def test_one_of_repeated_rows_is_kept(spark):
     rows = [(1, "one two three", "a"), (1, "one two three", "b"), (2, "one two three", "c"), (3, "other words", "d"), (4, " ", "e"), (4, " ", "f"), (None, "no id", "g"), (None, "no id", "h")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
