@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows whose keys one task holds in memory, on average.
+ROWS_PER_TASK = 1_000_000
+
 
 def key_breaches(df: DataFrame, key: Column | str) -> DataFrame:
     """Key values that are NULL or carried by more than one row, with row counts.
@@ -55,15 +58,17 @@ def orphan_counts(child: DataFrame, child_col: str, parent: DataFrame, parent_co
     """Missing parent keys with the number of child rows carrying each.
 
     Children are aggregated per key before the anti join, so the join sees one
-    row per distinct reference. Columns: key_value, row_count.
+    row per distinct reference. Large tables are dealt over as many tasks as their
+    rows need: left alone, Spark merges partitions by compressed size, and keys
+    in rising order compress to almost nothing. Columns: key_value, row_count.
     """
-    refs = (
-        child.where(F.col(child_col).isNotNull())
-        .groupBy(F.col(child_col).alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
-    keys = parent.select(F.col(parent_col).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    return refs.join(keys, F.col("key_value") == F.col("_pk"), "left_anti")
+    refs = child.where(F.col(child_col).isNotNull()).select(F.col(child_col).alias("key_value"))
+    keys = parent.select(F.col(parent_col).alias("_pk")).where(F.col("_pk").isNotNull())
+    tasks = 1 + child.select(F.lit(1)).union(parent.select(F.lit(1))).count() // ROWS_PER_TASK
+    if tasks > 1:
+        refs, keys = refs.repartition(tasks, "key_value"), keys.repartition(tasks, "_pk")
+    counts = refs.groupBy("key_value").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.join(keys.distinct(), F.col("key_value") == F.col("_pk"), "left_anti")
 
 
 def length_breaches(df: DataFrame, key: str, limits: dict[str, int]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions.dates import parse_date, years_crossed
 from rowsmith.functions.money import round_money
 from rowsmith.functions.text import has_word, same_text, starts_with_ignore_case, words
+from rowsmith.operators import constraints
 from rowsmith.operators.changes import delete_all, delete_where, insert_rows, update_where
 from rowsmith.operators.constraints import key_breaches, length_breaches, null_counts, orphan_counts
 from rowsmith.operators.dedupe import conflicting_keys, rows_unique_by_key
@@ -118,6 +119,15 @@ def test_constraint_checks(spark):
     assert rows(orphan_counts(child, "k", parent, "k"), "key_value", "row_count") == [(5, 2)]
 
 
+def test_missing_parents_of_many_rows_are_counted_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(constraints, "ROWS_PER_TASK", 1_000)
+    child = spark.range(20_000).select((F.col("id") % 15_000).alias("k"))
+    found = orphan_counts(child, "k", spark.range(5_000).withColumnRenamed("id", "k"), "k")
+    found = found.withColumn("task", F.spark_partition_id()).collect()
+    assert {r.key_value: r.row_count for r in found} == {k: 1 for k in range(5_000, 15_000)}
+    assert len({r.task for r in found}) > 20
+
+
 @pytest.mark.parametrize(
     "text, word, expected",
     [
