@@ -6,6 +6,10 @@ slices leave and from the transfers that other accounts are believed to send. It
 decisions may change both, so slices whose input changed are decided again. An
 event depends on earlier events only: once nothing changes, every decision is the
 one that a replay of single events makes.
+
+A round hands on only what it changed: the transfers decided otherwise than
+believed, and the sums of accounts that lie in several slices. So it costs
+little more than the slices it decides.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsmith.session import checkpoint_root
@@ -28,7 +32,7 @@ NEVER = np.iinfo(np.int64).max
 ALWAYS = np.iinfo(np.int64).min
 ORDER = ["account_id", "at", "kind", "event_id", "credit"]
 KEY = ["account_id", "slice"]
-RESULT = "account_id long, slice int, kind int, event_id long, credit boolean, linked boolean, accepted boolean, moved long, balance long"
+RESULT = "account_id long, slice int, kind int, event_id long, credit boolean, flipped boolean, accepted boolean, moved long, balance long"
 
 
 def decide(opening: np.ndarray, owner: np.ndarray, change: np.ndarray, needs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,9 +74,10 @@ def _decide_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             opening[0] = balance
         accepted, after = decide(opening, np.cumsum(new) - 1, column["change"], column["needs"])
         last, balance = (column["account_id"][-1], column["slice"][-1]), after[-1]
-        kept = [batch.column(name) for name in ("account_id", "slice", "kind", "event_id", "credit", "linked")]
+        kept = [batch.column(name) for name in ("account_id", "slice", "kind", "event_id", "credit")]
+        told, believed = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("tells", "believed"))
         moved = np.where(accepted, column["change"], 0)
-        yield pa.record_batch([*kept, *map(pa.array, (accepted, moved, after))], names=[c.split()[0] for c in RESULT.split(", ")])
+        yield pa.record_batch([*kept, *map(pa.array, (told & (accepted != believed), accepted, moved, after))], names=[c.split()[0] for c in RESULT.split(", ")])
 
 
 def _legs(events: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -94,8 +99,14 @@ def _legs(events: DataFrame, accounts: DataFrame) -> DataFrame:
     return known.repartitionByRange(*ORDER).withColumn("slice", F.spark_partition_id())
 
 
-def _latest(results: DataFrame, keys: list[str], value: Column) -> DataFrame:
-    return results.groupBy(*keys).agg(F.max_by(value, "round").alias("latest"))
+def place(rows: DataFrame) -> DataFrame:
+    """``rows`` in order, each account's slice whole in one task, the accounts of a slice dealt over all tasks."""
+    # Partitioned by a hash, which no input satisfies, so that the exchange always stays.
+    return rows.repartition(F.xxhash64(*KEY)).sortWithinPartitions(*KEY, *ORDER[1:])
+
+
+def _latest(rounds: DataFrame, keys: list[str], value: str) -> DataFrame:
+    return rounds.groupBy(*keys).agg(F.max_by(value, "round").alias("latest"))
 
 
 def settle(events: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -114,37 +125,45 @@ def settle(events: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     spark = events.sparkSession
     work = f"{checkpoint_root(spark)}/rowsmith-work/settled-{uuid.uuid4().hex}"
+
+    def written(df: DataFrame, name: str, number: int) -> DataFrame:
+        df.write.parquet(f"{work}/{name}/round={number}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}/round={number}")
+
+    def all_rounds(name: str, schema: str) -> DataFrame:
+        return spark.read.schema(f"{schema}, round int").parquet(f"{work}/{name}")
+
     _legs(events, accounts).write.parquet(f"{work}/legs")
     legs = spark.read.parquet(f"{work}/legs")
-    moved = F.when(F.col("guess"), F.col("change")).otherwise(0)
-    results = legs.select(*KEY, "kind", "event_id", "credit", "linked", F.col("guess").alias("accepted"), moved.alias("moved"), F.lit(0).alias("round"))
-    due = legs
+    # Few accounts lie in several slices: each end of a slice cuts one at most.
+    sums = legs.groupBy(*KEY).agg(F.sum(F.when(F.col("guess"), F.col("change")).otherwise(0)).alias("total"))
+    slices = F.count("*").over(Window.partitionBy("account_id"))
+    written(sums.withColumn("slices", slices).where("slices > 1").drop("slices"), "totals", 0)
+    due, believed = legs, F.col("guess")
     for number in count(1):
-        totals = _latest(results.groupBy(*KEY, "round").agg(F.sum("moved").alias("total")), KEY, F.col("total"))
+        totals = _latest(all_rounds("totals", "account_id long, slice int, total long"), KEY, "total")
         earlier = Window.partitionBy("account_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-        carried = totals.withColumn("carried", F.coalesce(F.sum("latest").over(earlier), F.lit(0)))
-        sent = _latest(results.where("linked AND NOT credit"), ["kind", "event_id"], F.col("accepted"))
+        carried = totals.select(*KEY, F.sum("latest").over(earlier).alias("carried"))
+        if number > 1:
+            flips = _latest(all_rounds("flips", "kind int, event_id long, accepted boolean"), ["kind", "event_id"], "accepted")
+            due, believed = due.join(flips, ["kind", "event_id"], "left"), F.coalesce("latest", "guess")
         # What a payer decides holds for the receiver; events without a payer go through.
-        goes_through = ~F.col("linked") | F.coalesce("latest", "guess")
-        inputs = due.join(carried.select(*KEY, "carried"), KEY).join(sent, ["kind", "event_id"], "left").select(
-            *ORDER, "slice", "linked", (F.col("opening") + F.col("carried")).alias("start"), "change",
-            F.when(~F.col("credit"), F.coalesce("needs", F.lit(NEVER))).when(goes_through, ALWAYS).otherwise(NEVER).alias("needs"),
+        inputs = due.join(carried, KEY, "left").select(
+            *ORDER, "slice", (F.col("linked") & ~F.col("credit")).alias("tells"), believed.alias("believed"),
+            (F.col("opening") + F.coalesce("carried", F.lit(0))).alias("start"), "change",
+            F.when(~F.col("credit"), F.coalesce("needs", F.lit(NEVER))).when(~F.col("linked") | believed, ALWAYS).otherwise(NEVER).alias("needs"),
         )
-        # Partitioned by a hash, which no input satisfies, so that the exchange always stays.
-        placed = inputs.repartition(F.xxhash64("slice")).sortWithinPartitions("slice", *ORDER)
-        placed.mapInArrow(_decide_slices, RESULT).write.parquet(f"{work}/results/round={number}")
-        decided = spark.read.schema(RESULT).parquet(f"{work}/results/round={number}")
-        results = spark.read.schema(f"{RESULT}, round int").parquet(f"{work}/results")
-
-        changed = decided.groupBy(*KEY).agg(F.sum("moved").alias("total")).join(totals, KEY).where("total <> latest")
+        decided = written(place(inputs).mapInArrow(_decide_slices, RESULT), "results", number)
+        flipped = written(decided.where("flipped").select("kind", "event_id", "accepted"), "flips", number)
+        sums = decided.join(totals, KEY).groupBy(*KEY, "latest").agg(F.sum("moved").alias("total")).where("total <> latest")
+        changed = written(sums.drop("latest"), "totals", number)
         after = totals.join(changed.groupBy("account_id").agg(F.min("slice").alias("from_slice")), "account_id").where("slice > from_slice")
-        flipped = decided.where("linked AND NOT credit").join(sent, ["kind", "event_id"]).where("accepted <> latest")
-        told = legs.where("credit").join(flipped.select("kind", "event_id"), ["kind", "event_id"], "left_semi")
-        after.select(*KEY).unionByName(told.select(*KEY)).distinct().write.parquet(f"{work}/due/round={number}")
-        waiting = spark.read.schema("account_id long, slice int").parquet(f"{work}/due/round={number}")
+        told = legs.where("linked AND credit").join(flipped, ["kind", "event_id"], "left_semi")
+        waiting = written(after.select(*KEY).unionByName(told.select(*KEY)).distinct(), "due", number)
         if waiting.isEmpty():
             log.info("events settled after %d rounds", number)
             break
         due = legs.join(waiting, KEY, "left_semi")
-    last = results.select(*KEY, "round").distinct().groupBy(*KEY).agg(F.max("round").alias("round"))
-    return results.join(last, [*KEY, "round"], "left_semi").select("account_id", "kind", "event_id", "credit", "accepted", "moved", "balance")
+    again = all_rounds("due", "account_id long, slice int").groupBy(*KEY).agg((F.max("round") + 1).alias("last"))
+    results = all_rounds("results", RESULT).join(again, KEY, "left").where(F.col("round") == F.coalesce("last", F.lit(1)))
+    return results.select("account_id", "kind", "event_id", "credit", "accepted", "moved", "balance")
