@@ -75,7 +75,8 @@ def _file_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         owner = words.owner[first]
         at = batch.column("tag").to_numpy(zero_copy_only=False)[owner] | (first - words.starts[owner])
         ids = batch.column("id").take(pa.array(owner))
-        yield pa.record_batch([ids, pa.array(at), pa.array(counts.astype(np.int32)), pa.array(anchor.view(np.int64))], names=["id", "at", "n", "anchor"])
+        spans = pa.StructArray.from_arrays([ids, pa.array(at), pa.array(counts.astype(np.int32))], ["id", "at", "n"])
+        yield pa.record_batch([pa.array(anchor.view(np.int64)), spans], names=["anchor", "span"])
 
 
 def _file_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -92,14 +93,14 @@ def _file_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         yield pa.record_batch([batch.column("id").take(pa.array(owner)), pa.array(place), pa.array(low), pa.array(high)], names=["id", "at", "low", "high"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The words left when those in the windows that start at ``starts`` go, or all in a ``copy``."""
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words left when those from each of ``starts`` to before the same of ``ends`` go, or all in a ``copy``."""
     for batch in text_slices(batches, "text"):
         words = split_words(batch.column("text"))
-        starts = batch.column("starts")
-        owner = pc.list_parent_indices(starts).to_numpy(zero_copy_only=False)
-        at = words.starts[owner] + starts.flatten().to_numpy(zero_copy_only=False)
-        change = np.bincount(at, minlength=len(words.codes) + 1) - np.bincount(at + window, minlength=len(words.codes) + 1)[: len(words.codes) + 1]
+        starts, ends = batch.column("starts"), batch.column("ends")
+        first = words.starts[pc.list_parent_indices(starts).to_numpy(zero_copy_only=False)]
+        opened, closed = (np.bincount(first + c.flatten().to_numpy(zero_copy_only=False), minlength=len(words.codes) + 1) for c in (starts, ends))
+        change = opened - closed
         copy = batch.column("copy").to_numpy(zero_copy_only=False).astype(bool)
         kept = (np.cumsum(change)[: len(words.codes)] == 0) & ~copy[words.owner]
         left = np.bincount(words.owner[kept], minlength=len(batch))
@@ -109,6 +110,13 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
         yield pa.record_batch([batch.column("row"), pa.array(words.counts), pa.array(words.counts - left), text], names=["row", "n_words", "n_removed", "kept"])
 
 
+def _ranges(starts: Column, window: int) -> tuple[Column, Column]:
+    """Starts and ends of the stretches of words that windows at the sorted ``starts`` cover."""
+    first = F.filter(starts, lambda at, i: (i == 0) | (at > F.get(starts, i - 1) + window))
+    last = F.filter(starts, lambda at, i: (i == F.size(starts) - 1) | (at + window < F.get(starts, i + 1)))
+    return first, F.transform(last, lambda at: at + window)
+
+
 def _with_text(texts: DataFrame, marks: DataFrame, how: str = "inner") -> DataFrame:
     """``texts`` joined with a stored table of ``id``, ``tag`` and marks; few marks are sent to the texts."""
     right = small_side(marks.withColumnsRenamed({"id": "mark_id", "tag": "mark_tag"}))
@@ -136,24 +144,28 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     copies = stored(whole.join(first, ["low", "high"]).where(F.struct("id", "tag") > F.col("first")).select("id", "tag").distinct())
     fresh = _with_text(bare, copies, "left_anti")
 
-    anchors = fresh.mapInArrow(lambda b: _file_anchors(b, window), "id long, at long, n int, anchor long")
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    # Dealt by key with all columns: counting and joining then read the same shuffled rows.
+    anchors = fresh.mapInArrow(lambda b: _file_anchors(b, window), "anchor long, span struct<id:long,at:long,n:int>").repartition("anchor")
+    repeated = anchors.groupBy("anchor").agg(F.count("span").alias("times")).where("times > 1").select("anchor")
     place = F.col("at").bitwiseAND((1 << PLACE_BITS) - 1)
     spans = (
         anchors.join(repeated, "anchor")
+        .select("span.id", "span.at", "span.n")
         .groupBy("id", (F.col("at") - place).alias("tag"))
         .agg(F.collect_set(F.shiftleft(place, SPAN_BITS) + F.col("n")).alias("spans"))
     )
     windows = _with_text(fresh, stored(spans)).select("id", "tag", "text", "spans")
-    windows = stored(windows.mapInArrow(lambda b: _file_windows(b, window), "id long, at long, low long, high long"))
+    windows = stored(windows.mapInArrow(lambda b: _file_windows(b, window), "id long, at long, low long, high long")).repartition("low", "high")
     first = windows.groupBy("low", "high").agg(F.min(F.struct("id", "at")).alias("first"), F.max(F.struct("id", "at")).alias("last"))
     later = windows.join(first.where("first < last").drop("last"), ["low", "high"]).where(F.struct("id", "at") > F.col("first"))
-    starts = later.groupBy("id", (F.col("at") - place).alias("tag")).agg(F.collect_set(place).alias("starts"))
+    starts = later.groupBy("id", (F.col("at") - place).alias("tag")).agg(F.sort_array(F.collect_set(place)).alias("at"))
+    first, end = _ranges(F.col("at"), window)
     none = F.array().cast("array<long>")
-    marks = stored(starts.select("id", "tag", "starts", F.lit(False).alias("copy")).union(copies.select("id", "tag", none, F.lit(True))))
-    marked = _with_text(texts, marks, "left").select("row", "text", F.coalesce("starts", none).alias("starts"), F.coalesce("copy", F.lit(False)).alias("copy"))
+    marks = stored(starts.select("id", "tag", first.alias("starts"), end.alias("ends"), F.lit(False).alias("copy")).union(copies.select("id", "tag", none, none, F.lit(True))))
+    places = [F.coalesce(c, none).alias(c) for c in ("starts", "ends")]
+    marked = _with_text(texts, marks, "left").select("row", "text", *places, F.coalesce("copy", F.lit(False)).alias("copy"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    cut = marked.mapInArrow(lambda b: _cut(b, window), f"row {kind}, n_words long, n_removed long, kept string")
+    cut = marked.mapInArrow(_cut, f"row {kind}, n_words long, n_removed long, kept string")
     return cut.withColumnRenamed("row", "doc_id")
 
 

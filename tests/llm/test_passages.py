@@ -2,8 +2,9 @@ import hashlib
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from rowsmith.llm.passages import cut_repeated_passages, documents_without_repeated_passages
+from rowsmith.llm.passages import _ranges, cut_repeated_passages, documents_without_repeated_passages
 
 
 def cut(rows, window):
@@ -47,3 +48,10 @@ def test_documents(spark, sf_mid):
     texts = sorted((r.doc_id, r.text) for r in spark.read.parquet(f"{sf_mid}/documents.parquet").collect())
     found = sorted(map(tuple, documents_without_repeated_passages(spark, sf_mid).collect()))
     assert found == [(i, n, gone, hashlib.sha256(kept.encode()).hexdigest()) for i, n, gone, kept in cut(texts, 20)]
+
+
+def test_a_repeated_passage_is_marked_by_its_ends(spark):
+    rows = spark.createDataFrame([(list(range(10_000)),), ([0, 5, 11, 12, 17, 30],), ([7],), ([],)], "at array<long>")
+    starts, ends = _ranges(F.col("at"), 5)
+    found = [tuple(r) for r in rows.select(starts, ends).collect()]
+    assert found == [([0], [10_004]), ([0, 11, 30], [10, 22, 35]), ([7], [12]), ([], [])]
