@@ -5,9 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rowsmith.llm import near_duplicates
 from rowsmith.llm.components import components, links_by_key
 from rowsmith.llm.near_duplicates import (
-    Rarity, document_classes, duplicate_classes, keep_first_of_class, run_counts, sample_bands, similarity, word_runs,
+    SIMILAR, Rarity, document_classes, duplicate_classes, keep_first_of_class, rare_part, run_counts, sample_bands, similarity, word_runs,
 )
 
 FLAT = Rarity((np.zeros(0, np.uint64), np.zeros(0, np.int64)), 10, 1)
@@ -122,6 +123,41 @@ def test_a_passage_of_several_documents_weighs_less(spark):
         assert found == {i: i for i in range(200)}
 
 
+def test_similar_texts_share_a_rare_run():
+    random = np.random.default_rng(18)
+    texts = []
+    for _ in range(60):
+        words = [f"w{min(int(x), 40)}" for x in random.zipf(1.5, 150)]
+        for changes in (0, 1, 2, 4):
+            edited = list(words)
+            for at in random.integers(0, 150, changes):
+                edited[at] = "edited"
+            texts.append(" ".join(edited))
+    runs = word_runs(pa.array(texts))
+    hashes, counts = np.unique(runs.hashes, return_counts=True)
+    frequent = hashes[counts > 1], counts[counts > 1]
+    rarity = Rarity(frequent, len(texts), 1)
+    rare = rare_part(runs, rarity, frequent)
+    parts = [set(runs.hashes[rare[runs.owner[rare] == i]]) for i in range(len(texts))]
+    a, b = np.triu_indices(len(texts), 1)
+    close = similarity(pa.array(texts).take(pa.array(a)), pa.array(texts).take(pa.array(b)), rarity) >= SIMILAR
+    assert close.sum() > 100
+    assert all(parts[i] & parts[j] for i, j in zip(a[close], b[close], strict=True))
+    assert len(rare) < len(runs.owner) / 2
+
+
+def test_unlike_texts_with_a_very_frequent_word_pair_are_not_all_compared(spark, monkeypatch):
+    # Made-up texts that repeat one word pair and have nothing else in common; each of the last ten is an edited copy.
+    texts = [[f"own{i}.{k}" for k in range(60)] + ["again", "and"] * 100 for i in range(300)]
+    texts += [["edited", *texts[i][1:]] for i in range(290, 300)]
+    compared, verified = [], near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc.id: r["first"].id for r in duplicate_classes(docs.repartition(4)).collect()}
+    assert found == {i: i if i < 300 else i - 10 for i in range(310)}
+    assert sum(compared) < 12 * len(texts)
+
+
 def test_run_counts_over_slices(spark):
     random = np.random.default_rng(16)
     texts = [" ".join(f"w{x}" for x in random.integers(0, 3, 40)) for _ in range(30)]
