@@ -81,3 +81,9 @@ def test_lines_are_split_once(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"line {i} of some\nand the same one") for i in range(50)], "doc_id long, text string")
     assert drop_repeated_lines(docs).where("lines_removed > 0").count() == 49
     assert texts.value == 50
+
+
+def test_texts_are_not_shuffled_to_cut_their_lines(spark):
+    docs = spark.createDataFrame([(i, f"line {i} of some\nand the same one") for i in range(50)], "doc_id long, text string")
+    plan = drop_repeated_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
