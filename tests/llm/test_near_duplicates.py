@@ -158,6 +158,27 @@ def test_unlike_texts_with_a_very_frequent_word_pair_are_not_all_compared(spark,
     assert sum(compared) < 12 * len(texts)
 
 
+def test_pairs_reach_python_in_small_batches(spark, monkeypatch):
+    large, text_slices = spark.sparkContext.accumulator(0), near_duplicates.text_slices
+
+    def watched(batches, *columns, size):
+        def seen():
+            for batch in batches:
+                large.add(int(batch.num_rows > 500))
+                yield batch
+
+        return text_slices(seen(), *columns, size=size)
+
+    monkeypatch.setattr(near_duplicates, "text_slices", watched)
+    texts = spark.createDataFrame([(i, 0, "one two three") for i in range(1200)], "id long, tag long, text string").coalesce(1)
+    signed = texts.selectExpr("struct(id, tag) doc", "array(0L) runs", "array(2) having")
+    pairs = texts.where("id > 0").selectExpr("struct(id, tag) doc", "struct(0L id, 0L tag) leader")
+    rows = spark.conf.get(near_duplicates.BATCH_ROWS)
+    assert near_duplicates._verified(pairs, texts, signed, 1200).count() == 1199
+    assert large.value == 0
+    assert spark.conf.get(near_duplicates.BATCH_ROWS) == rows
+
+
 def test_run_counts_over_slices(spark):
     random = np.random.default_rng(16)
     texts = [" ".join(f"w{x}" for x in random.integers(0, 3, 40)) for _ in range(30)]
